@@ -61,3 +61,9 @@ def local_micros(micros: Column | str) -> Column:
     No time zone is applied, so the wall-clock value is kept as captured.
     """
     return F.timestamp_add("MICROSECOND", _col(micros), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` wall clock, with
+    no time zone applied (so the order of wall clocks is kept exactly)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))

@@ -17,7 +17,7 @@ _JSON_OPTIONS = {"ignoreNullFields": "false"}
 def utc_wall_clock(ts: Column) -> Column:
     """A ``timestamp`` (an instant) as the ``timestamp_ntz`` wall clock in UTC,
     whatever the session time zone."""
-    return F.convert_timezone(F.lit("UTC"), ts)
+    return F.convert_timezone(None, F.lit("UTC"), ts)
 
 
 def date_text(d: Column) -> Column:

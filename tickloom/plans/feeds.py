@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import routing
-from tickloom.plans.tables import feed_records, registry
+from tickloom.plans.tables import feed_records, registry, table
 from tickloom.schemas import PRICE_TOPIC
-from tickloom.sources import feeds
+from tickloom.sources import feeds, published
 
 
 def ticks(spark: SparkSession, root: str, kinds: tuple[str, ...] = ("price", "volume")) -> DataFrame:
@@ -77,3 +77,13 @@ def quote_time_format(spark: SparkSession, root: str) -> DataFrame:
     """Trade date and tick time of every tick in the published formats."""
     return routing.time_formats(ticks(spark, root))
 
+
+
+def quote_topic_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Published quote records read back from the beginning."""
+    return published.replay(table(spark, root, "quote_records"))
+
+
+def quote_topic_compact(spark: SparkSession, root: str) -> DataFrame:
+    """The latest published quote per topic and key."""
+    return published.compact(table(spark, root, "quote_records"))
