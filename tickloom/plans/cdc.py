@@ -115,19 +115,21 @@ def change_ticks(changes: DataFrame, schema: str = "stock") -> DataFrame:
     return rows.where(F.when(F.col("kind") == "price", F.col("price").isNotNull()).otherwise(F.col("volume").isNotNull()))
 
 
-LOG_ORDER = TickOrder(columns=(F.col("lsn"), F.col("ts_ms"), F.col("table_name")))
+def log_order() -> TickOrder:
+    """Order of captured changes: log position, capture time, table."""
+    return TickOrder(columns=(F.col("lsn"), F.col("ts_ms"), F.col("table_name")))
 
 
 def cdc_quote_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Current quotes computed straight from the change log, in log order."""
-    return quotes.quote_snapshot(change_ticks(change_log(spark, root)), LOG_ORDER)
+    return quotes.quote_snapshot(change_ticks(change_log(spark, root)), log_order())
 
 
 def cdc_quote_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Quote history per change of the price and volume tables."""
     t = change_ticks(change_log(spark, root))
     chunk = F.floor(F.col("lsn") / F.lit(LSN_CHUNK)).cast("bigint")
-    return history.quote_changelog(t, LOG_ORDER, chunk=chunk, ident=("lsn",))
+    return history.quote_changelog(t, log_order(), chunk=chunk, ident=("lsn",))
 
 
 def seed_ticks(price_feed: DataFrame, volume_feed: DataFrame) -> DataFrame:
@@ -141,21 +143,22 @@ def seed_ticks(price_feed: DataFrame, volume_feed: DataFrame) -> DataFrame:
     return p.unionByName(v)
 
 
-# Per key all price rows come first, then volume rows; within a table by
-# (lastupd, id) with null lastupd last.
-SEED_ORDER = TickOrder(
-    columns=(
-        F.when(F.col("kind") == "price", F.lit(0)).otherwise(F.lit(1)),
-        F.col("lastupd").isNull(),
-        F.col("lastupd"),
-        F.col("id"),
+def seed_order() -> TickOrder:
+    """Per key all price rows first, then volume rows; within a table by
+    (lastupd, id) with null lastupd last."""
+    return TickOrder(
+        columns=(
+            F.when(F.col("kind") == "price", F.lit(0)).otherwise(F.lit(1)),
+            F.col("lastupd").isNull(),
+            F.col("lastupd"),
+            F.col("id"),
+        )
     )
-)
 
 
 def snapshot_seed_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Initial quotes from the current source-table rows."""
-    return quotes.quote_snapshot(seed_ticks(table(spark, root, "price_feed"), table(spark, root, "volume_feed")), SEED_ORDER)
+    return quotes.quote_snapshot(seed_ticks(table(spark, root, "price_feed"), table(spark, root, "volume_feed")), seed_order())
 
 
 CAPTURE_COLUMNS = ["lsn", "topic", "message_key", "src_topic", "tombstone", *ch.ROW_COLUMNS]
