@@ -185,3 +185,44 @@ def capture_records(changes: DataFrame, schemas: tuple[str, ...] = ("stock",), p
         # A delete's row is null, so all its row fields are null.
         *ch.decoded_row(F.when(~is_delete, F.col("after"))),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# some of the jobs above return; the tests compare the jobs with it.
+
+CDC_TOPIC_ROUTE_SQL = """
+SELECT source.lsn AS lsn, source.schema AS schema_name, source."table" AS table_name,
+       concat_ws('_', 'postgres', source.schema, source."table") AS topic
+FROM change_log
+"""
+
+CDC_SCHEMA_FILTER_SQL = """
+SELECT source.lsn AS lsn, op, source.schema AS schema_name, source."table" AS table_name,
+       CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id,
+       CASE WHEN op = 'd' THEN before.market ELSE after.market END AS market,
+       CASE WHEN op = 'd' THEN before.ticker ELSE after.ticker END AS ticker
+FROM change_log
+WHERE source.schema = 'stock'
+"""
+
+FEED_EPOCH_DATE_SQL = """
+SELECT source.lsn AS lsn, after.trade_date AS days, DATE '1970-01-01' + after.trade_date AS trade_date
+FROM change_log
+WHERE after.trade_date IS NOT NULL
+"""
+
+CDC_MESSAGE_KEY_SQL = """
+SELECT lsn, op, table_name,
+       CASE WHEN table_name IN ('price_feed', 'volume_feed')
+            THEN 'Struct{market=' || coalesce(market, 'null') || ',ticker=' || coalesce(ticker, 'null')
+                 || ',trade_date=' || coalesce(CAST(days AS VARCHAR), 'null') || '}'
+            WHEN table_name = 'company_profile'
+            THEN 'Struct{market=' || coalesce(market, 'null') || ',ticker=' || coalesce(ticker, 'null') || '}'
+            ELSE 'Struct{id=' || coalesce(id, 'null') || '}' END AS message_key
+FROM (SELECT source.lsn AS lsn, op, source."table" AS table_name,
+             CASE WHEN op = 'd' THEN before.market ELSE after.market END AS market,
+             CASE WHEN op = 'd' THEN before.ticker ELSE after.ticker END AS ticker,
+             CASE WHEN op = 'd' THEN before.trade_date ELSE after.trade_date END AS days,
+             CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id
+      FROM change_log)
+"""

@@ -87,3 +87,13 @@ def quote_topic_replay(spark: SparkSession, root: str) -> DataFrame:
 def quote_topic_compact(spark: SparkSession, root: str) -> DataFrame:
     """The latest published quote per topic and key."""
     return published.compact(table(spark, root, "quote_records"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+FEED_REPLAY_DUPLICATES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM feed_records
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""

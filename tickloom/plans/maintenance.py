@@ -107,3 +107,43 @@ def feed_constraint_check(spark: SparkSession, root: str) -> DataFrame:
 def profile_constraint_check(spark: SparkSession, root: str) -> DataFrame:
     """Constraint violations in the company profile extract."""
     return audit.profile_constraint_check(table(spark, root, "company_profile"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+FEED_CONSTRAINT_CHECK_SQL = """
+SELECT 'price_feed' AS table_name, 'not_null' AS rule, id, market, ticker, trade_date, CAST(1 AS BIGINT) AS n
+FROM price_feed
+WHERE id IS NULL OR market IS NULL OR ticker IS NULL OR trade_date IS NULL OR price IS NULL
+   OR ver IS NULL OR created IS NULL OR lastupd IS NULL
+UNION ALL
+SELECT 'price_feed', 'length', id, market, ticker, trade_date, 1 FROM price_feed WHERE length(market) > 20 OR length(ticker) > 20
+UNION ALL
+SELECT 'price_feed', 'primary_key', id, NULL, NULL, NULL, count(*) FROM price_feed GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'price_feed', 'unique_key', NULL, market, ticker, trade_date, count(*) FROM price_feed
+GROUP BY market, ticker, trade_date HAVING count(*) > 1
+UNION ALL
+SELECT 'volume_feed' AS table_name, 'not_null' AS rule, id, market, ticker, trade_date, CAST(1 AS BIGINT) AS n
+FROM volume_feed
+WHERE id IS NULL OR market IS NULL OR ticker IS NULL OR trade_date IS NULL OR volume IS NULL
+   OR ver IS NULL OR created IS NULL OR lastupd IS NULL
+UNION ALL
+SELECT 'volume_feed', 'length', id, market, ticker, trade_date, 1 FROM volume_feed WHERE length(market) > 20 OR length(ticker) > 20
+UNION ALL
+SELECT 'volume_feed', 'primary_key', id, NULL, NULL, NULL, count(*) FROM volume_feed GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'volume_feed', 'unique_key', NULL, market, ticker, trade_date, count(*) FROM volume_feed
+GROUP BY market, ticker, trade_date HAVING count(*) > 1
+"""
+
+PROFILE_CONSTRAINT_CHECK_SQL = """
+SELECT 'not_null' AS rule, market, ticker, CAST(1 AS BIGINT) AS n
+FROM company_profile
+WHERE market IS NULL OR ticker IS NULL OR company_name IS NULL OR ver IS NULL OR created IS NULL OR lastupd IS NULL
+UNION ALL
+SELECT 'length', market, ticker, 1 FROM company_profile
+WHERE length(market) > 20 OR length(ticker) > 20 OR length(company_name) > 100
+UNION ALL
+SELECT 'primary_key', market, ticker, count(*) FROM company_profile GROUP BY market, ticker HAVING count(*) > 1
+"""
