@@ -169,9 +169,18 @@ def quote_outer_merge(ticks: DataFrame, order: TickOrder | None = None, clock: C
     The price summary and the volume summary are separate aggregates (as
     two stores would keep them) joined on the exact key.
     """
+    return quote_outer_merge_feeds(
+        ticks.where(F.col("kind") == "price"), ticks.where(F.col("kind") == "volume"), order, clock
+    )
+
+
+def quote_outer_merge_feeds(
+    price_ticks: DataFrame, volume_ticks: DataFrame, order: TickOrder | None = None, clock: Column | None = None
+) -> DataFrame:
+    """``quote_outer_merge`` over the two feeds given separately."""
     o = order or record_order()
-    p = summarize(ticks.where(F.col("kind") == "price"), o).select(*KEY, "open", "low", "high", "spot", "n_prices")
-    v = summarize(ticks.where(F.col("kind") == "volume"), o).select(*KEY, "volume", "n_volumes")
+    p = summarize(price_ticks, o).select(*KEY, "open", "low", "high", "spot", "n_prices")
+    v = summarize(volume_ticks, o).select(*KEY, "volume", "n_volumes")
     m = p.join(v, on=KEY, how="full")
     return m.select(
         *KEY,

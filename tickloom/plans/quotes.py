@@ -13,6 +13,7 @@ from tickloom.functions.formats import instant_text, quote_key_json, quote_value
 from tickloom.operators import history, quotes
 from tickloom.operators.fold import record_order, summarize
 from tickloom.plans.feeds import ticks
+from tickloom.plans.tables import materialize
 from tickloom.schemas import KEY, PRICE_TYPE
 from tickloom.functions.change import change_pct_rounded
 
@@ -78,7 +79,8 @@ def quote_inner_join(spark: SparkSession, root: str) -> DataFrame:
 
 def quote_outer_merge(spark: SparkSession, root: str) -> DataFrame:
     """Quotes from price and volume states merged by key."""
-    return quotes.quote_outer_merge(ticks(spark, root))
+    # Each feed is decoded in its own branch, so no record is decoded twice.
+    return quotes.quote_outer_merge_feeds(ticks(spark, root, ("price",)), ticks(spark, root, ("volume",)))
 
 
 def change_pct_rounded_table(spark: SparkSession, root: str) -> DataFrame:
@@ -93,17 +95,17 @@ def change_pct_exact_table(spark: SparkSession, root: str) -> DataFrame:
 
 def quote_changelog(spark: SparkSession, root: str) -> DataFrame:
     """One full quote per tick: the history the live processor publishes."""
-    return history.quote_changelog(ticks(spark, root))
+    return history.quote_changelog(materialize(ticks(spark, root)))
 
 
 def quote_join_changelog(spark: SparkSession, root: str) -> DataFrame:
     """History of the joined variant."""
-    return history.quote_join_changelog(ticks(spark, root))
+    return history.quote_join_changelog(materialize(ticks(spark, root)))
 
 
 def quote_asof_carry(spark: SparkSession, root: str) -> DataFrame:
     """Each tick with the latest price and volume of its key at that moment."""
-    return history.asof_carry(ticks(spark, root))
+    return history.asof_carry(materialize(ticks(spark, root)))
 
 
 def quote_json(spark: SparkSession, root: str) -> DataFrame:

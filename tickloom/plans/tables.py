@@ -26,3 +26,16 @@ def feed_records(spark: SparkSession, root: str) -> DataFrame:
 def registry(spark: SparkSession, root: str) -> dict[int, str]:
     """The registered Avro schemas by id (a small, size-checked table)."""
     return avro.load_registry(table(spark, root, "avro_schemas"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint directory (shared
+    storage on a cluster) and read it back, cutting its lineage.
+
+    Jobs whose plan reads the decoded ticks in more than one branch use this
+    so the Python decoding runs once.  Without a checkpoint directory the
+    DataFrame is returned as it is (correct, but decoded per branch).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
