@@ -54,6 +54,17 @@ def pack_seq(major: Column, minor: Column) -> Column:
     return (hi + minor.cast(_SEQ_TYPE) + _big(_MINOR_SHIFT)).cast(_SEQ_TYPE)
 
 
+_WIDE_MINOR = 10**18
+
+
+def pack_seq_wide(major: Column, minor: Column) -> Column:
+    """Like ``pack_seq`` with the bounds swapped: ``major`` may be any bigint
+    (a log position), ``minor`` must lie within +-5e17 (for example epoch
+    milliseconds)."""
+    hi = (major.cast(_SEQ_TYPE) + _big(_MINOR_SHIFT)) * _big(_WIDE_MINOR)
+    return (hi + minor.cast(_SEQ_TYPE) + _big(_MAJOR_SHIFT)).cast(_SEQ_TYPE)
+
+
 def seq_major(seq: Column) -> Column:
     rem = seq % _big(_MINOR)
     return ((seq - rem) / _big(_MINOR)).cast("bigint") - F.lit(_MAJOR_SHIFT)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.bytes import epoch_date, price_decimal, unscaled_integer, upper_hex
 from tickloom.operators import cdc, history, quotes
-from tickloom.operators.fold import TickOrder
+from tickloom.operators.fold import TickOrder, pack_seq_wide
 from tickloom.plans.tables import table, table_path
 from tickloom.sources import changes as ch
 
@@ -116,8 +116,17 @@ def change_ticks(changes: DataFrame, schema: str = "stock") -> DataFrame:
 
 
 def log_order() -> TickOrder:
-    """Order of captured changes: log position, capture time, table."""
-    return TickOrder(columns=(F.col("lsn"), F.col("ts_ms"), F.col("table_name")))
+    """Order of captured changes: log position, capture time, table.
+
+    Within one table (log position, capture time) pack into one decimal, so
+    the fold runs as hash aggregates grouped by (key, table); the packed
+    value already orders the pair, and the table breaks remaining ties.
+    """
+    seq = pack_seq_wide(F.col("lsn"), F.col("ts_ms"))
+    return TickOrder(
+        columns=(F.col("lsn"), F.col("ts_ms"), F.col("table_name")),
+        packed=(seq, ("table_name",), lambda s: F.struct(s, F.col("table_name"))),
+    )
 
 
 def cdc_quote_snapshot(spark: SparkSession, root: str) -> DataFrame:
