@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.operators import routing
 from tickloom.plans.tables import feed_records, registry, table
 from tickloom.schemas import PRICE_TOPIC
-from tickloom.sources import feeds, published
+from tickloom.sources import feeds, published, sinks
 
 
 def ticks(spark: SparkSession, root: str, kinds: tuple[str, ...] = ("price", "volume")) -> DataFrame:
@@ -97,3 +98,23 @@ FROM feed_records
 GROUP BY topic, "partition", "offset"
 HAVING count(*) > 1
 """
+
+
+def run_feed_ingest(spark: SparkSession, root: str, out_root: str) -> str:
+    """Decode the feed topics once and write the ticks and the quarantined
+    rejects as one new generation under ``out_root``, partitioned by
+    ``outcome`` (``tick`` or ``reject``); returns the generation's path.
+    Dropped records (other tags) are not written."""
+    both = feeds.split_ticks_and_rejects(feed_records(spark, root), registry(spark, root))
+    outcome = F.when(F.col("reason").isNull(), F.lit("tick")).otherwise(F.lit("reject"))
+    return sinks.write_generation(both.withColumn("outcome", outcome), out_root, partition_by=["outcome"])
+
+
+def run_avro_ingest(spark: SparkSession, root: str, out_root: str) -> str:
+    """Decode every captured topic's values once and write the typed rows
+    and the undecodable records (with reason and readable schema id) as one
+    new generation under ``out_root``, partitioned by ``outcome`` (``row`` or
+    ``reject``); returns the generation's path."""
+    rows = feeds.ingested(feed_records(spark, root), registry(spark, root))
+    outcome = F.when(F.col("decode_status") == "ok", F.lit("row")).otherwise(F.lit("reject"))
+    return sinks.write_generation(rows.withColumn("outcome", outcome), out_root, partition_by=["outcome"])

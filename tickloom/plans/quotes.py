@@ -14,6 +14,7 @@ from tickloom.operators import history, quotes
 from tickloom.operators.fold import record_order, summarize
 from tickloom.plans.feeds import ticks
 from tickloom.plans.tables import materialize
+from tickloom.sources import sinks
 from tickloom.schemas import KEY, PRICE_TYPE
 from tickloom.functions.change import change_pct_rounded
 
@@ -134,3 +135,14 @@ def quote_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+def write_quote_snapshot(spark: SparkSession, root: str, out_root: str) -> str:
+    """Write the current quotes as a new generation of the quote table under
+    ``out_root`` (readers take the newest complete one); returns its path."""
+    return sinks.write_generation(quote_snapshot(spark, root), out_root)
+
+
+def current_quotes(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The newest complete generation of the quote table, if any."""
+    return sinks.read_latest(spark, out_root)

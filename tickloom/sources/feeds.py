@@ -164,7 +164,8 @@ INGEST_COLUMNS = [
 ]
 
 
-def _ingested(records: DataFrame, registry: dict[int, str]) -> DataFrame:
+def ingested(records: DataFrame, registry: dict[int, str]) -> DataFrame:
+    """Every record with its decoded, typed fields and ``decode_status``."""
     decoded = avro.decode_framed(records.select("topic", "partition", "offset", "timestamp", "value"), registry)
     return decoded.select(
         "topic",
@@ -189,14 +190,14 @@ def _ingested(records: DataFrame, registry: dict[int, str]) -> DataFrame:
 def avro_ingest(records: DataFrame, registry: dict[int, str]) -> DataFrame:
     """Every record whose framed value decodes completely, as a typed feed
     row (``INGEST_COLUMNS``).  Headers and tags are not consulted."""
-    return _ingested(records, registry).where(F.col("decode_status") == avro.OK).select(*INGEST_COLUMNS)
+    return ingested(records, registry).where(F.col("decode_status") == avro.OK).select(*INGEST_COLUMNS)
 
 
 def avro_ingest_rejects(records: DataFrame, registry: dict[int, str]) -> DataFrame:
     """Records whose value does not decode: topic, partition, offset,
     schema_id (when the frame is readable) and the reason."""
     return (
-        _ingested(records, registry)
+        ingested(records, registry)
         .where(F.col("decode_status") != avro.OK)
         .select("topic", "partition", "offset", "schema_id", F.col("decode_status").alias("reason"))
     )
