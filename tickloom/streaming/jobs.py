@@ -56,8 +56,23 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def append_sink(df: DataFrame, out_root: str, name: str, trigger: dict | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
-    """Append a stream to the Parquet folder ``<out_root>/<name>``."""
+def append_sink(
+    df: DataFrame,
+    out_root: str,
+    name: str,
+    trigger: dict | None = None,
+    partition_by: list[str] | None = None,
+    kafka_options: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Append a stream to the Parquet folder ``<out_root>/<name>``, or, with
+    ``kafka_options`` (``kafka.bootstrap.servers`` and so on), to the Kafka
+    topic ``name``: the rows' ``key`` and ``value`` columns become the
+    record key and value.  The checkpoint stays under ``out_root``."""
+    if kafka_options is not None:
+        rows = df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(name).alias("topic"))
+        w = rows.writeStream.format("kafka").options(**kafka_options).outputMode("append")
+        w = w.option("checkpointLocation", _checkpoint(out_root, name))
+        return _trigger(w, trigger).start()
     w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", _checkpoint(out_root, name))
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -84,15 +99,22 @@ def read_upserts(spark: SparkSession, out_root: str, name: str, key: list[str])
     return latest.select(*key, "_r.*")
 
 
-def start_quote_processor(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None) -> list[StreamingQuery]:
+def start_quote_processor(
+    records: DataFrame,
+    registry: dict[int, str],
+    out_root: str,
+    trigger: dict | None = None,
+    kafka_options: dict[str, str] | None = None,
+) -> list[StreamingQuery]:
     """Unified processor: decode and route both feed topics by header, fold
     per key, append every quote update with its JSON key and value to
-    ``quote``; rejected records go to ``rejects`` with their reason."""
+    ``quote`` (a folder, or the Kafka topic with ``kafka_options``); rejected
+    records go to the ``rejects`` folder with their reason."""
     ticks = feeds.feed_ticks(records, registry)
     updates = live.with_quote_json(live.consolidate(ticks)).select(*QUOTE_RECORD_COLUMNS)
     rejects = feeds.feed_rejects(records, registry)
     return [
-        append_sink(updates, out_root, QUOTE_TOPIC, trigger),
+        append_sink(updates, out_root, QUOTE_TOPIC, trigger, kafka_options=kafka_options),
         append_sink(rejects, out_root, "rejects", trigger),
     ]
 
