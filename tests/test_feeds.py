@@ -13,9 +13,10 @@ def _registry(spark, data_dir):
 
 def test_decode_value_round_trip(spark, data_dir):
     compiled = avro.compile_registry(_registry(spark, data_dir))
-    status, sid, datum = avro.decode_value(framed(1, feed_datum("169.01")), compiled)
+    status, sid, fields = avro.decode_value(framed(1, feed_datum("169.01")), compiled)
     assert (status, sid) == ("ok", 1)
-    assert datum["ticker"] == "AAPL" and datum["trade_date"] == 19814
+    datum = dict(zip([n for n, _, _ in avro.DECODED_FIELDS], fields))
+    assert datum["ticker"] == "AAPL" and datum["trade_date"] == 19814 and datum["volume"] is None
     assert int.from_bytes(datum["price"], "big", signed=True) == 16901
     # Version 2 of the price schema adds an optional field.
     assert avro.decode_value(framed(4, feed_datum("1.00", venue="X")), compiled)[0] == "ok"

@@ -75,8 +75,16 @@ def load_registry(schemas: DataFrame, max_schemas: int = MAX_REGISTRY_SCHEMAS) -
 
 
 def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    acc = 0
+    try:
+        b = buf[pos]
+    except IndexError:
+        raise _Truncated from None
+    if b < 0x80:
+        # Most values (lengths, small ints) fit in one byte.
+        return (b >> 1) ^ -(b & 1), pos + 1
+    acc = b & 0x7F
+    shift = 7
+    pos += 1
     while True:
         if pos >= len(buf):
             raise _Truncated
@@ -157,12 +165,13 @@ def _compile(schema, names: dict) -> object:
         return read_union
     t = schema["type"]
     if t == "record":
-        readers = [(f["name"], _compile(f["type"], names)) for f in schema["fields"]]
+        readers = [_compile(f["type"], names) for f in schema["fields"]]
 
         def read_record(buf, pos):
-            out = {}
-            for name, rd in readers:
-                out[name], pos = rd(buf, pos)
+            out = []
+            for rd in readers:
+                v, pos = rd(buf, pos)
+                out.append(v)
             return out, pos
 
         names[schema["name"]] = read_record
@@ -204,70 +213,102 @@ def _compile(schema, names: dict) -> object:
     return _compile(t, names)
 
 
-def compile_registry(registry: dict[int, str]) -> dict[int, object]:
+# Avro primitive types whose values each output column accepts.
+_ACCEPTS = {"string": {"string"}, "int": {"int"}, "bigint": {"int", "long"}, "binary": {"bytes"}}
+
+
+def _base_types(t) -> set[str]:
+    """Primitive types a field can hold (through unions and logical types)."""
+    if isinstance(t, str):
+        return {t}
+    if isinstance(t, list):
+        out = set()
+        for b in t:
+            out |= _base_types(b)
+        return out
+    if isinstance(t, dict) and t.get("type") in _PRIMITIVES:
+        return {t["type"]}
+    return {"complex"}
+
+
+def _projection(schema: dict) -> list[tuple[int, int]]:
+    """(output column, record field) pairs for the fields extracted by name
+    whose Avro type fits the output column."""
+    names = {n: i for i, (n, _, _) in enumerate(DECODED_FIELDS)}
+    proj = []
+    for fi, f in enumerate(schema.get("fields", [])):
+        oi = names.get(f["name"])
+        if oi is None:
+            continue
+        kinds = _base_types(f["type"]) - {"null"}
+        if kinds and kinds <= _ACCEPTS[DECODED_FIELDS[oi][2]]:
+            proj.append((oi, fi))
+    return proj
+
+
+def compile_registry(registry: dict[int, str]) -> dict[int, tuple]:
+    """Schema id -> (record reader, projection).  Schemas that are not
+    records, or that this reader cannot use, behave as unknown ids."""
     compiled = {}
     for sid, text in registry.items():
         try:
-            compiled[sid] = _compile(json.loads(text), {})
+            schema = json.loads(text)
+            if not isinstance(schema, dict) or schema.get("type") != "record":
+                continue
+            compiled[sid] = (_compile(schema, {}), _projection(schema))
         except (ValueError, KeyError, TypeError):
-            # A schema this reader cannot use behaves as an unknown id.
             continue
     return compiled
 
 
-_PY_TYPES = {"string": str, "int": int, "bigint": int, "binary": bytes}
-
-
-def decode_value(value: bytes | None, compiled: dict[int, object]) -> tuple[str, int | None, dict | None]:
-    """(status, schema id, datum) for one framed value."""
+def decode_value(value: bytes | None, compiled: dict[int, tuple]) -> tuple[str, int | None, list | None]:
+    """(status, schema id, decoded output fields in ``DECODED_FIELDS`` order)
+    for one framed value."""
     if value is None:
         return TOMBSTONE, None, None
     if len(value) < 5 or value[0] != 0:
         return BAD_FRAME, None, None
     sid = int.from_bytes(value[1:5], "big", signed=True)
-    reader = compiled.get(sid)
-    if reader is None:
+    entry = compiled.get(sid)
+    if entry is None:
         return UNKNOWN_SCHEMA, sid, None
+    reader, proj = entry
     try:
-        datum, end = reader(value, 5)
+        fields, end = reader(value, 5)
     except (_Truncated, ValueError, IndexError, UnicodeDecodeError, struct.error):
         return BAD_BODY, sid, None
-    if end != len(value) or not isinstance(datum, dict):
+    if end != len(value):
         return BAD_BODY, sid, None
-    return OK, sid, datum
+    out = [None] * len(DECODED_FIELDS)
+    for oi, fi in proj:
+        out[oi] = fields[fi]
+    return OK, sid, out
 
 
 def _decoder(registry: dict[int, str], value_col: str, want_col: str | None):
     names = [n for n, _, _ in DECODED_FIELDS]
     arrow_types = [t for _, t, _ in DECODED_FIELDS]
-    py_types = [_PY_TYPES[s] for _, _, s in DECODED_FIELDS]
+    empty = [None] * len(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = compile_registry(registry)
         for batch in batches:
             values = batch.column(value_col).to_pylist()
             wants = batch.column(want_col).to_pylist() if want_col else None
-            status, sids = [], []
-            cols = [[] for _ in names]
+            status, sids, rows = [], [], []
             for i, v in enumerate(values):
                 if wants is not None and not wants[i]:
-                    st, sid, datum = None, None, None
+                    st, sid, out = None, None, None
                 else:
-                    st, sid, datum = decode_value(v, compiled)
+                    st, sid, out = decode_value(v, compiled)
                 status.append(st)
-                sids.append(sid)
-                if datum is None:
-                    for c in cols:
-                        c.append(None)
-                    continue
-                for c, n, pt in zip(cols, names, py_types):
-                    x = datum.get(n)
-                    c.append(x if isinstance(x, pt) and not isinstance(x, bool) else None)
+                sids.append(sid if sid is None or -(2**31) <= sid < 2**31 else None)
+                rows.append(out if out is not None else empty)
+            cols = list(zip(*rows)) if rows else [[] for _ in names]
             arrays = list(batch.columns)
             arrays.append(pa.array(status, pa.string()))
-            arrays.append(pa.array([s if s is None or -(2**31) <= s < 2**31 else None for s in sids], pa.int32()))
-            present = [pa.array(c, t) for c, t in zip(cols, arrow_types)]
-            arrays.extend(present)
+            arrays.append(pa.array(sids, pa.int32()))
+            arrays.extend(pa.array(c, t) for c, t in zip(cols, arrow_types))
             out_names = list(batch.schema.names) + ["decode_status", "schema_id"] + ["avro_" + n for n in names]
             yield pa.RecordBatch.from_arrays(arrays, names=out_names)
 
