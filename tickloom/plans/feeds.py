@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import routing
-from tickloom.plans.tables import feed_records, registry, table
+from tickloom.plans.tables import feed_records, feed_records_for_decoding, registry, table
 from tickloom.schemas import PRICE_TOPIC
 from tickloom.sources import feeds, published, sinks
 
 
 def ticks(spark: SparkSession, root: str, kinds: tuple[str, ...] = ("price", "volume")) -> DataFrame:
     """Typed price and volume ticks of the feed topics under ``root``."""
-    return feeds.feed_ticks(feed_records(spark, root), registry(spark, root), kinds)
+    return feeds.feed_ticks(feed_records_for_decoding(spark, root), registry(spark, root), kinds)
 
 
 def feed_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -23,17 +23,17 @@ def feed_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Feed records that cannot become ticks, with one reason each."""
-    return feeds.feed_rejects(feed_records(spark, root), registry(spark, root))
+    return feeds.feed_rejects(feed_records_for_decoding(spark, root), registry(spark, root))
 
 
 def feed_avro_ingest(spark: SparkSession, root: str) -> DataFrame:
     """All captured topics' framed Avro values as a typed feed table."""
-    return feeds.avro_ingest(feed_records(spark, root), registry(spark, root))
+    return feeds.avro_ingest(feed_records_for_decoding(spark, root), registry(spark, root))
 
 
 def feed_avro_ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Values that do not decode, with the schema id when readable."""
-    return feeds.avro_ingest_rejects(feed_records(spark, root), registry(spark, root))
+    return feeds.avro_ingest_rejects(feed_records_for_decoding(spark, root), registry(spark, root))
 
 
 def feed_topic_scan(spark: SparkSession, root: str, topic: str = PRICE_TOPIC) -> DataFrame:
@@ -43,7 +43,7 @@ def feed_topic_scan(spark: SparkSession, root: str, topic: str = PRICE_TOPIC) ->
 
 def feed_union(spark: SparkSession, root: str) -> DataFrame:
     """Price and volume topics merged into one typed table."""
-    return feeds.feed_union(feed_records(spark, root), registry(spark, root))
+    return feeds.feed_union(feed_records_for_decoding(spark, root), registry(spark, root))
 
 
 def feed_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +65,7 @@ def feed_route_by_header(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_quote_key(spark: SparkSession, root: str) -> DataFrame:
     """Every tick re-keyed by the instrument-day of its value."""
-    t = feeds.feed_ticks(feed_records(spark, root), registry(spark, root), carry=("key",))
+    t = feeds.feed_ticks(feed_records_for_decoding(spark, root), registry(spark, root), carry=("key",))
     return routing.quote_key(t)
 
 
@@ -105,7 +105,7 @@ def run_feed_ingest(spark: SparkSession, root: str, out_root: str) -> str:
     rejects as one new generation under ``out_root``, partitioned by
     ``outcome`` (``tick`` or ``reject``); returns the generation's path.
     Dropped records (other tags) are not written."""
-    both = feeds.split_ticks_and_rejects(feed_records(spark, root), registry(spark, root))
+    both = feeds.split_ticks_and_rejects(feed_records_for_decoding(spark, root), registry(spark, root))
     outcome = F.when(F.col("reason").isNull(), F.lit("tick")).otherwise(F.lit("reject"))
     return sinks.write_generation(both.withColumn("outcome", outcome), out_root, partition_by=["outcome"])
 
@@ -115,6 +115,6 @@ def run_avro_ingest(spark: SparkSession, root: str, out_root: str) -> str:
     and the undecodable records (with reason and readable schema id) as one
     new generation under ``out_root``, partitioned by ``outcome`` (``row`` or
     ``reject``); returns the generation's path."""
-    rows = feeds.ingested(feed_records(spark, root), registry(spark, root))
+    rows = feeds.ingested(feed_records_for_decoding(spark, root), registry(spark, root))
     outcome = F.when(F.col("decode_status") == "ok", F.lit("row")).otherwise(F.lit("reject"))
     return sinks.write_generation(rows.withColumn("outcome", outcome), out_root, partition_by=["outcome"])

@@ -67,16 +67,19 @@ def feed_tag(headers: Column | str = "headers") -> Column:
 
 def route_by_header(records: DataFrame) -> DataFrame:
     """Adds ``tag`` and ``route``: reject (tombstone or no tag), price,
-    volume (the feed topics, ignoring case) or drop (any other tag)."""
-    tag = feed_tag()
-    lower = F.lower(tag)
+    volume (the feed topics, ignoring case) or drop (any other tag).
+
+    The tag is computed once into a column: each use of the header lambda
+    would otherwise be evaluated again for every row."""
+    tagged = records.withColumn("tag", feed_tag())
+    lower = F.lower(F.col("tag"))
     route = (
-        F.when(F.col("value").isNull() | tag.isNull(), F.lit("reject"))
+        F.when(F.col("value").isNull() | F.col("tag").isNull(), F.lit("reject"))
         .when(lower == PRICE_TOPIC, F.lit("price"))
         .when(lower == VOLUME_TOPIC, F.lit("volume"))
         .otherwise(F.lit("drop"))
     )
-    return records.withColumn("tag", tag).withColumn("route", route)
+    return tagged.withColumn("route", route)
 
 
 def _classified(records: DataFrame, registry: dict[int, str], kinds: tuple[str, ...], carry: tuple[str, ...] = ()) -> DataFrame:
