@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.formats import instant_text, quote_key_json, quote_value_json
-from tickloom.operators import history, quotes
+from tickloom.operators import history, quotes, reconcile
 from tickloom.operators.fold import record_order, summarize
 from tickloom.plans.feeds import ticks
 from tickloom.plans.tables import materialize
@@ -146,3 +146,16 @@ def write_quote_snapshot(spark: SparkSession, root: str, out_root: str) -> str:
 def current_quotes(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The newest complete generation of the quote table, if any."""
     return sinks.read_latest(spark, out_root)
+
+
+def late_tick_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks recorded after their trade date, per instrument-day and delay."""
+    return reconcile.late_ticks(ticks(spark, root))
+
+
+def feed_log_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Instrument-days whose quote from the feed topics differs from the
+    quote folded from the change log (both with keys compared exactly)."""
+    from tickloom.plans.cdc import cdc_quote_snapshot
+
+    return reconcile.reconcile(quote_snapshot(spark, root), cdc_quote_snapshot(spark, root))
