@@ -84,3 +84,57 @@ def test_cdc_quote_snapshot_matches_sequential_fold(spark, root):
     picked.sort(key=lambda x: x[0])
     state, _ = _fold((k, kind, v) for _, k, kind, v in picked)
     _compare(cdc.cdc_quote_snapshot(spark, root).collect(), state)
+
+
+def test_edit_jobs_match_plain_python_over_odd_tables(spark, data_dir):
+    import datetime as dt
+
+    from tickloom.plans import maintenance
+
+    root = os.path.join(data_dir, "odd")
+    load_date = dt.date(2026, 5, 29)
+
+    def read(t):
+        return spark.read.parquet(os.path.join(root, t + ".parquet")).collect()
+
+    edits_by_id = {}
+    for e in read("feed_edits"):
+        edits_by_id.setdefault(e.edit_id, e)
+    valid = {}
+    for e in edits_by_id.values():
+        if e.value is None or e.value < 0 or e.target not in ("price", "volume"):
+            continue
+        if e.target == "price" and e.value >= Decimal("100000000"):
+            continue
+        key = (e.target, e.market or "NASDAQ", e.ticker, e.trade_date or load_date)
+        valid.setdefault(key, []).append(e)
+    for es in valid.values():
+        es.sort(key=lambda e: (e.edited_at, e.edit_id))
+    rows = [("price", r.id, r.market, r.ticker, r.trade_date, r.price, r.ver, r.lastupd) for r in read("price_feed")]
+    rows += [("volume", r.id, r.market, r.ticker, r.trade_date, r.volume, r.ver, r.lastupd) for r in read("volume_feed")]
+    want_upd = []
+    for target, id_, m, t, d, value, ver, lastupd in rows:
+        es = valid.get((target, m, t, d))
+        if es:
+            want_upd.append((target, id_, m, t, d, es[-1].value, ver + len(es), es[-1].edited_at, True))
+        else:
+            want_upd.append((target, id_, m, t, d, value, ver, lastupd, False))
+    got_upd = [
+        (r.target, r.id, r.market, r.ticker, r.trade_date, r.value, r.ver, r.lastupd, r.changed)
+        for r in maintenance.feed_versioned_update(spark, root, load_date).collect()
+    ]
+    def key_s(x):
+        return tuple(str(v) for v in x)
+
+    assert sorted(got_upd, key=key_s) == sorted(want_upd, key=key_s)
+    present = {(r[0], r[2], r[3], r[4]) for r in rows}
+    want_new = sorted(
+        (k[0], k[1], k[2], k[3], es[-1].value, len(es), es[0].edited_at, es[-1].edited_at)
+        for k, es in valid.items()
+        if k not in present
+    )
+    got_new = sorted(
+        (r.target, r.market, r.ticker, r.trade_date, r.value, r.ver, r.created, r.lastupd)
+        for r in maintenance.feed_insert_defaults(spark, root, load_date).collect()
+    )
+    assert got_new == want_new
