@@ -120,3 +120,18 @@ def test_case_fold_and_dedup(spark):
     assert sorted((r.ticker, str(r.trade_date), r.ver, r.spot) for r in dedup) == sorted(
         (r.ticker, str(r.trade_date), r.ver, r.spot) for r in plain
     )
+
+
+def test_chunked_row_number_matches_plain_numbering(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from tickloom.operators.history import chunked_row_number
+
+    rnd = random.Random(3)
+    rows = [(rnd.choice("ab"), rnd.randint(0, 50), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t int, i int")
+    got = chunked_row_number(df, ["k"], [F.col("t"), F.col("i")], (F.col("t") / 7).cast("bigint"), "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "i")))
+    assert sorted(got.select("k", "t", "i", "n").collect()) == sorted(want.select("k", "t", "i", "n").collect())

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.bytes import ntz_micros
 from tickloom.operators.fold import pack_seq
+from tickloom.operators.history import chunked_row_number
 from tickloom.schemas import KEY, PRICE_TYPE, VOLUME_TYPE
 
 DEFAULT_MARKET = "NASDAQ"
@@ -108,8 +109,12 @@ def applied_changes(valid: DataFrame, rows: DataFrame) -> DataFrame:
     ``c`` for the edit that inserts a new key and ``u`` for later ones, with
     the version after the edit."""
     base = rows.groupBy("target", *KEY).agg(F.max("ver").alias("base_ver"))
-    w = Window.partitionBy("target", *KEY).orderBy("edited_at", "edit_id")
-    ranked = valid.withColumn("_k", F.row_number().over(w)).join(base, on=["target", *KEY], how="left")
+    # Edits are numbered per key in (edited_at, edit_id) order, in chunks of
+    # one second so that a key edited very often is not held by one task.
+    chunk = F.floor(ntz_micros(F.col("edited_at")) / F.lit(1_000_000)).cast("bigint")
+    ranked = chunked_row_number(valid, ["target", *KEY], [F.col("edited_at"), F.col("edit_id")], chunk, "_k").join(
+        base, on=["target", *KEY], how="left"
+    )
     is_new = F.col("base_ver").isNull()
     return ranked.select(
         "edit_id",
