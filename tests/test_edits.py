@@ -1,3 +1,4 @@
+import os
 import datetime as dt
 from decimal import Decimal
 
@@ -79,3 +80,14 @@ def test_constraint_checks(spark):
     )
     got = sorted((r.rule, r.id, r.n) for r in audit.feed_constraint_check(extract, "price_feed").collect())
     assert got == [("length", "b", 1), ("not_null", "b", 1), ("primary_key", "a", 2), ("unique_key", None, 2)]
+
+
+def test_merge_ignores_an_incomplete_generation(spark, scratch):
+    price, volume, batch = _tables(spark)
+    maintenance.run_edit_merge(spark, price, volume, batch.where("edit_id <= 2"), scratch, D)
+    # A run that stopped half-way: its change rows exist but it has no marker.
+    spark.createDataFrame([(6,)], "edit_id bigint").write.mode("append").parquet(os.path.join(scratch, "generation=1", "changes"))
+    g2 = maintenance.run_edit_merge(spark, price, volume, batch, scratch, D)
+    assert g2.endswith("generation=2")
+    applied = sorted(r.edit_id for r in spark.read.parquet(g2 + "/changes").collect())
+    assert applied == [6, 7, 8]

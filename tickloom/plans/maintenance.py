@@ -70,7 +70,10 @@ def run_edit_merge(
     prev = sinks.latest_generation(spark, out_root)
     if prev is not None:
         current = spark.read.parquet(os.path.join(prev, "tables"))
-        applied = spark.read.parquet(os.path.join(out_root, "generation=*", "changes")).select("edit_id")
+        # Only complete generations count: a run that failed half-way left no
+        # marker, and its edits are applied again.
+        done = [os.path.join(out_root, f"generation={g}", "changes") for g in sinks.list_generations(spark, out_root)]
+        applied = spark.read.parquet(*done).select("edit_id")
     else:
         current = edits.source_rows(price_feed, volume_feed)
         applied = None
