@@ -26,7 +26,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Fields of the captured tables that decoding extracts by name, with the
 # Arrow type each is returned as.  Decimal fields stay raw bytes here.
