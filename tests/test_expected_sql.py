@@ -1,4 +1,4 @@
-"""Jobs against reference SQL run by DuckDB over the same tables."""
+"""Jobs against expected-result SQL run by DuckDB over the same tables."""
 
 import os
 
@@ -26,7 +26,7 @@ def _norm(rows):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
+def test_job_matches_expected_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
     if not os.path.isdir(root):
         pytest.skip(f"{root} not present")

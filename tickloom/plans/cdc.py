@@ -196,7 +196,7 @@ def capture_records(changes: DataFrame, schemas: tuple[str, ...] = ("stock",), p
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what
+# Expected-result SQL (DuckDB, tables as views under their names) stating what
 # some of the jobs above return; the tests compare the jobs with it.
 
 CDC_TOPIC_ROUTE_SQL = """

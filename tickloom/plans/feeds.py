@@ -90,7 +90,7 @@ def quote_topic_compact(spark: SparkSession, root: str) -> DataFrame:
     return published.compact(table(spark, root, "quote_records"))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 
 FEED_REPLAY_DUPLICATES_SQL = """
 SELECT topic, "partition", "offset", count(*) AS copies

@@ -112,7 +112,7 @@ def profile_constraint_check(spark: SparkSession, root: str) -> DataFrame:
     return audit.profile_constraint_check(table(spark, root, "company_profile"))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 
 FEED_CONSTRAINT_CHECK_SQL = """
 SELECT 'price_feed' AS table_name, 'not_null' AS rule, id, market, ticker, trade_date, CAST(1 AS BIGINT) AS n

@@ -9,7 +9,8 @@ Two kinds of state:
   micro-batch, sorts them in tick order, folds them with vectorized
   cumulative operations on integer cents starting from the stored state,
   emits one row per tick and stores the new state.  Across micro-batches
-  ticks are applied in arrival order, like the processor it replaces.
+  ticks are applied in arrival order, as a record-at-a-time processor
+  would apply them.
 * **Per-batch tables** (current quotes, per-feed summaries, the joined
   variant): plain streaming aggregates in ``update`` mode, which emit each
   changed key once per micro-batch and follow tick order even when records
