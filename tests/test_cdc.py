@@ -47,3 +47,14 @@ def test_seed_quotes_prices_before_volumes(spark):
     q = quotes.quote_snapshot(seed_ticks(price, volume), seed_order()).first()
     # Same lastupd: id order; the null lastupd comes last.
     assert (q.open, q.spot, q.low, q.high, q.volume, q.ver) == (Decimal("1.00"), Decimal("3.00"), Decimal("1.00"), Decimal("3.00"), Decimal("5.00"), 4)
+
+
+def test_capture_keeps_changes_without_row_state(spark):
+    envelopes = [
+        (None, None, _src("stock", "price_feed", 20), "u", 1),
+        (None, None, _src("stock", "volume_feed", 21), "d", 2),
+    ]
+    got = {r.lsn: r for r in capture_records(spark.createDataFrame(envelopes, CHANGE_ENVELOPE)).collect()}
+    assert not got[20].tombstone and got[20].src_topic == "postgres_stock_price_feed" and got[20].price is None
+    assert got[20].message_key == "Struct{market=null,ticker=null,trade_date=null}"
+    assert got[21].tombstone and got[21].topic == "postgres_stock_volume_feed"

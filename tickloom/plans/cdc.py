@@ -178,13 +178,16 @@ def capture_records(changes: DataFrame, schemas: tuple[str, ...] = ("stock",), p
 
     Inserts, updates and snapshot reads become a record with the new row
     state and ``src_topic`` = its topic; a delete becomes a tombstone keyed
-    by the deleted row, with no tag and no row fields.  Works on batch and
+    by the deleted row, with no tag and no row fields.  Repeated changes give
+    repeated records.  Works on batch and
     streaming DataFrames (one stage, no shuffle).
     """
     scoped = changes.where(F.col("source.schema").isin(*schemas))
     topic = F.concat_ws(delimiter, F.lit(prefix), F.col("source.schema"), F.col("source.table"))
     is_delete = F.col("op") == "d"
-    kept = scoped.where(F.col("op").isin("r", "c", "u", "d") & (is_delete | F.col("after").isNotNull()))
+    # Every insert, update, snapshot read and delete gives one record; a
+    # change without a row state still gives a record with null fields.
+    kept = scoped.where(F.col("op").isin("r", "c", "u", "d"))
     return kept.select(
         F.col("source.lsn").alias("lsn"),
         topic.alias("topic"),
