@@ -38,9 +38,11 @@ from tickloom.schemas import KEY, PRICE_TYPE, VOLUME_TYPE
 
 FOLD_INPUT = ["topic", "partition", "offset", "ts_us", *KEY, "price_c", "volume_c"]
 
+# Cents travel as doubles (exact below 2**53, which covers decimal(15,2));
+# missing values are NaN in Python and null in Spark.
 FOLD_OUTPUT = (
     "topic string, partition int, offset bigint, market string, ticker string, trade_date date, "
-    "open_c bigint, low_c bigint, high_c bigint, spot_c bigint, np bigint, volume_c bigint, nv bigint, ver bigint"
+    "open_c double, low_c double, high_c double, spot_c double, np bigint, volume_c double, nv bigint, ver bigint"
 )
 
 FOLD_STATE = "open_c bigint, low_c bigint, high_c bigint, spot_c bigint, np bigint, volume_c bigint, nv bigint, ver bigint"
@@ -52,24 +54,38 @@ def _seeded(prev, values: np.ndarray) -> np.ndarray:
     return np.concatenate([[np.nan if prev is None else float(prev)], values])
 
 
-def _nullable(a: np.ndarray) -> pd.Series:
-    return pd.Series(a).astype("Int64")
+def _ffill(a: np.ndarray) -> np.ndarray:
+    """Forward-fill NaN gaps with the last present value."""
+    idx = np.where(np.isnan(a), 0, np.arange(len(a)))
+    np.maximum.accumulate(idx, out=idx)
+    return a[idx]
+
+
+def _tick_order(pdf: pd.DataFrame) -> np.ndarray:
+    """Row order by (record time, topic, partition, offset)."""
+    _, topic_rank = np.unique(pdf["topic"].to_numpy(dtype=object), return_inverse=True)
+    return np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), topic_rank, pdf["ts_us"].to_numpy()))
+
+
+def _state_value(x) -> int | None:
+    return None if np.isnan(x) else int(x)
 
 
 def fold_ticks(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one key's ticks of a micro-batch to its stored quote state.
 
-    Prices and volumes arrive as integer cents (exact in float64 below
-    2**53, which covers ``decimal(15,2)``).  One output row per tick.
+    Plain numpy over the batch: one sort, cumulative minimum and maximum,
+    forward fills and cumulative counts.  One output row per tick.
     """
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    if pdf.empty:
+    parts = list(chunks)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    n = len(pdf)
+    if n == 0:
         return
-    pdf = pdf.sort_values(["ts_us", "topic", "partition", "offset"], kind="mergesort", ignore_index=True)
+    order = _tick_order(pdf)
     prev = dict(zip(_STATE_FIELDS, state.get)) if state.exists else dict.fromkeys(_STATE_FIELDS)
-    n = len(pdf)
-    p = pdf["price_c"].to_numpy(dtype="float64", na_value=np.nan)
-    v = pdf["volume_c"].to_numpy(dtype="float64", na_value=np.nan)
+    p = pdf["price_c"].to_numpy(dtype="float64", na_value=np.nan)[order]
+    v = pdf["volume_c"].to_numpy(dtype="float64", na_value=np.nan)[order]
     is_p = ~np.isnan(p)
     np_run = (prev["np"] or 0) + np.cumsum(is_p)
     if prev["open_c"] is not None:
@@ -79,31 +95,40 @@ def fold_ticks(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
         open_run = np.where(np_run > 0, first, np.nan)
     low = np.fmin.accumulate(_seeded(prev["low_c"], p))[1:]
     high = np.fmax.accumulate(_seeded(prev["high_c"], p))[1:]
-    spot = pd.Series(_seeded(prev["spot_c"], p)).ffill().to_numpy()[1:]
-    vol = pd.Series(_seeded(prev["volume_c"], v)).ffill().to_numpy()[1:]
+    spot = _ffill(_seeded(prev["spot_c"], p))[1:]
+    vol = _ffill(_seeded(prev["volume_c"], v))[1:]
     nv_run = (prev["nv"] or 0) + np.cumsum(~np.isnan(v))
-    ver = (prev["ver"] or 0) + np.arange(1, n + 1)
-    out = pd.DataFrame(
+    ver = (prev["ver"] or 0) + np.arange(1, n + 1, dtype="int64")
+    state.update(
+        (
+            _state_value(open_run[-1]),
+            _state_value(low[-1]),
+            _state_value(high[-1]),
+            _state_value(spot[-1]),
+            int(np_run[-1]),
+            _state_value(vol[-1]),
+            int(nv_run[-1]),
+            int(ver[-1]),
+        )
+    )
+    yield pd.DataFrame(
         {
-            "topic": pdf["topic"],
-            "partition": pdf["partition"],
-            "offset": pdf["offset"],
+            "topic": pdf["topic"].to_numpy(dtype=object)[order],
+            "partition": pdf["partition"].to_numpy()[order],
+            "offset": pdf["offset"].to_numpy()[order],
             "market": key[0],
             "ticker": key[1],
             "trade_date": [key[2]] * n,
-            "open_c": _nullable(open_run),
-            "low_c": _nullable(low),
-            "high_c": _nullable(high),
-            "spot_c": _nullable(spot),
+            "open_c": open_run,
+            "low_c": low,
+            "high_c": high,
+            "spot_c": spot,
             "np": np_run.astype("int64"),
-            "volume_c": _nullable(vol),
+            "volume_c": vol,
             "nv": nv_run.astype("int64"),
-            "ver": ver.astype("int64"),
+            "ver": ver,
         }
     )
-    last = out.iloc[-1]
-    state.update(tuple(None if pd.isna(last[f]) else int(last[f]) for f in _STATE_FIELDS))
-    yield out
 
 
 def _cents_to_decimal(c: str, t) -> F.Column:
