@@ -22,9 +22,11 @@ from __future__ import annotations
 
 import json
 import struct
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # Fields of the captured tables that decoding extracts by name, with the
@@ -42,6 +44,10 @@ DECODED_FIELDS: list[tuple[str, pa.DataType, str]] = [
     ("lastupd", pa.int64(), "bigint"),
 ]
 
+# Functions of this module run inside Python workers: pickle them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OK = "ok"
 TOMBSTONE = "tombstone"
 BAD_FRAME = "bad_frame"

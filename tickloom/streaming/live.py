@@ -23,10 +23,12 @@ RocksDB state store provider for large key counts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,6 +38,10 @@ from tickloom.functions.formats import instant_text, local_text, quote_key_json,
 from tickloom.operators.fold import TickOrder, record_order, summarize
 from tickloom.schemas import KEY, PRICE_TYPE, VOLUME_TYPE
 
+# Functions of this module run inside Python workers: pickle them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FOLD_INPUT = ["topic", "partition", "offset", "ts_us", *KEY, "price_c", "volume_c"]
 
 # Cents travel as doubles (exact below 2**53, which covers decimal(15,2));
