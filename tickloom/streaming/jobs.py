@@ -99,24 +99,62 @@ def read_upserts(spark: SparkSession, out_root: str, name: str, key: list[str])
     return latest.select(*key, "_r.*")
 
 
+def _spread(records: DataFrame, decode_partitions: int | None) -> DataFrame:
+    """Optionally spread each micro-batch over ``decode_partitions`` tasks
+    before decoding, for sources that deliver few partitions per trigger
+    (one file per trigger); Kafka sources already deliver one partition per
+    topic partition and need none."""
+    return records.repartition(decode_partitions) if decode_partitions else records
+
+
+def _available_now(trigger: dict | None) -> bool:
+    return not trigger or bool(trigger.get("availableNow"))
+
+
 def start_quote_processor(
     records: DataFrame,
     registry: dict[int, str],
     out_root: str,
     trigger: dict | None = None,
     kafka_options: dict[str, str] | None = None,
+    decode_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Unified processor: decode and route both feed topics by header, fold
-    per key, append every quote update with its JSON key and value to
-    ``quote`` (a folder, or the Kafka topic with ``kafka_options``); rejected
-    records go to the ``rejects`` folder with their reason."""
-    ticks = feeds.feed_ticks(records, registry)
+    """Unified processor in two streaming stages, so every record is
+    decoded once:
+
+    1. ``classified``: decode and route both feed topics by header and
+       append ticks and quarantined rejects to ``<out_root>/classified``,
+       partitioned by ``outcome`` (``tick`` or ``reject``); records with
+       other tags are dropped;
+    2. ``quote``: stream the committed tick files, fold per key, append
+       every quote update with its JSON key and value to ``quote`` (a
+       folder, or the Kafka topic with ``kafka_options``).
+
+    With an ``availableNow`` trigger the first stage runs to completion
+    before the second starts; with other triggers both run side by side and
+    the second picks up each batch the first commits.
+    """
+    classified = feeds.split_ticks_and_rejects(_spread(records, decode_partitions), registry)
+    outcome = F.when(F.col("reason").isNull(), F.lit("tick")).otherwise(F.lit("reject"))
+    first = append_sink(classified.withColumn("outcome", outcome), out_root, "classified", trigger, partition_by=["outcome"])
+    if _available_now(trigger):
+        run_to_end([first])
+    spark = records.sparkSession
+    schema = classified.schema.add("outcome", "string")
+    ticks = (
+        spark.readStream.schema(schema)
+        .parquet(os.path.join(out_root, "classified"))
+        .where(F.col("outcome") == "tick")
+        .select(*feeds.TICK_COLUMNS)
+    )
     updates = live.with_quote_json(live.consolidate(ticks)).select(*QUOTE_RECORD_COLUMNS)
-    rejects = feeds.feed_rejects(records, registry)
-    return [
-        append_sink(updates, out_root, QUOTE_TOPIC, trigger, kafka_options=kafka_options),
-        append_sink(rejects, out_root, "rejects", trigger),
-    ]
+    return [first, append_sink(updates, out_root, QUOTE_TOPIC, trigger, kafka_options=kafka_options)]
+
+
+def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
+    """Records the unified processor quarantined, with their reason."""
+    rows = spark.read.parquet(os.path.join(out_root, "classified"))
+    return rows.where(F.col("outcome") == "reject").select(*feeds.REJECT_COLUMNS)
 
 
 def start_split_processor(
@@ -126,6 +164,7 @@ def start_split_processor(
     out_root: str,
     trigger: dict | None = None,
     name: str = QUOTE_TOPIC,
+    decode_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Split processor: a price stream and a volume stream classified by
     topic (headers ignored) update one shared state per key.  Spark state
@@ -133,36 +172,36 @@ def start_split_processor(
     Either stream may be omitted to run one half alone."""
     parts = []
     if price_records is not None:
-        parts.append(feeds.topic_ticks(price_records, registry, (PRICE_TOPIC,)))
+        parts.append(feeds.topic_ticks(_spread(price_records, decode_partitions), registry, (PRICE_TOPIC,)))
     if volume_records is not None:
-        parts.append(feeds.topic_ticks(volume_records, registry, (VOLUME_TOPIC,)))
+        parts.append(feeds.topic_ticks(_spread(volume_records, decode_partitions), registry, (VOLUME_TOPIC,)))
     ticks = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     updates = live.with_quote_json(live.consolidate(ticks)).select(*QUOTE_RECORD_COLUMNS)
     return [append_sink(updates, out_root, name, trigger)]
 
 
-def start_join_processor(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None) -> list[StreamingQuery]:
+def start_join_processor(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, decode_partitions: int | None = None) -> list[StreamingQuery]:
     """Joined processor: feeds classified by topic, both summarized per key
     in one streaming aggregate, keys with both sides re-published to
     ``quote_feed`` whenever either side changes."""
-    ticks = feeds.topic_ticks(records, registry)
+    ticks = feeds.topic_ticks(_spread(records, decode_partitions), registry)
     quotes = live.with_quote_json(live.joined(ticks), local_time=True).withColumn("topic", F.lit(QUOTE_FEED_TOPIC))
     return [upsert_sink(quotes, out_root, QUOTE_FEED_TOPIC, trigger)]
 
 
-def start_snapshot(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "quote_snapshot") -> list[StreamingQuery]:
+def start_snapshot(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "quote_snapshot", decode_partitions: int | None = None) -> list[StreamingQuery]:
     """Live table of current quotes, upserted by key each micro-batch."""
-    return [upsert_sink(live.snapshot(feeds.feed_ticks(records, registry)), out_root, name, trigger)]
+    return [upsert_sink(live.snapshot(feeds.feed_ticks(_spread(records, decode_partitions), registry)), out_root, name, trigger)]
 
 
-def start_feed_tables(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "feed_tables") -> list[StreamingQuery]:
+def start_feed_tables(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "feed_tables", decode_partitions: int | None = None) -> list[StreamingQuery]:
     """Price and volume summary tables kept up to date."""
-    return [upsert_sink(live.feed_tables(feeds.feed_ticks(records, registry)), out_root, name, trigger)]
+    return [upsert_sink(live.feed_tables(feeds.feed_ticks(_spread(records, decode_partitions), registry)), out_root, name, trigger)]
 
 
-def start_join(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "quote_join") -> list[StreamingQuery]:
+def start_join(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "quote_join", decode_partitions: int | None = None) -> list[StreamingQuery]:
     """The joined variant's quotes (routed by header), re-emitted on change."""
-    return [upsert_sink(live.joined(feeds.feed_ticks(records, registry)), out_root, name, trigger)]
+    return [upsert_sink(live.joined(feeds.feed_ticks(_spread(records, decode_partitions), registry)), out_root, name, trigger)]
 
 
 def start_capture(changes: DataFrame, out_root: str, trigger: dict | None = None, schemas: tuple[str, ...] = ("stock",)) -> list[StreamingQuery]:
