@@ -89,3 +89,12 @@ def test_instant_text(spark):
     df = spark.createDataFrame([(t,) for t in ts], "t timestamp")
     got = [r.x for r in df.select(instant_text(F.col("t")).alias("x")).collect()]
     assert got == ["2024-04-01T14:30:03Z", "2024-04-01T14:30:03.123Z", "2024-04-01T14:30:03.123456Z"]
+
+
+def test_dates_and_times_out_of_range_are_null(spark):
+    from tickloom.functions.bytes import epoch_date, local_micros
+
+    df = spark.createDataFrame([(19814, 1711929600000000), (2**31 - 1, 2**63 - 1), (-(2**31), -(2**63))], "d int, m bigint")
+    got = df.select(epoch_date("d").alias("d"), local_micros("m").alias("m")).collect()
+    assert str(got[0].d) == "2024-04-01" and str(got[0].m) == "2024-04-01 00:00:00"
+    assert [(r.d, r.m) for r in got[1:]] == [(None, None), (None, None)]

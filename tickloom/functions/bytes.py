@@ -50,20 +50,38 @@ def price_decimal(b: Column | str, precision: int = 10, scale: int = 2) -> Colum
     return scale_unscaled(unscaled_integer(b), precision, scale)
 
 
+# Range of Spark dates and timestamps: 0001-01-01 to 9999-12-31, as days and
+# as microseconds since 1970-01-01.
+MIN_DAYS, MAX_DAYS = -719162, 2932896
+MIN_MICROS, MAX_MICROS = -62135596800000000, 253402300799999999
+
+
 def epoch_date(days: Column | str) -> Column:
-    """Days since 1970-01-01 (proleptic Gregorian) as a date."""
-    return F.date_from_unix_date(_col(days))
+    """Days since 1970-01-01 (proleptic Gregorian) as a date; null outside
+    the years 1 to 9999 rather than failing on a corrupt value."""
+    d = _col(days)
+    return F.when(d.between(MIN_DAYS, MAX_DAYS), F.date_from_unix_date(d))
 
 
 def local_micros(micros: Column | str) -> Column:
     """Microseconds of local time since 1970-01-01 as ``timestamp_ntz``.
 
     No time zone is applied, so the wall-clock value is kept as captured.
+    Values outside the years 1 to 9999 give null.
     """
-    return F.timestamp_add("MICROSECOND", _col(micros), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    m = _col(micros)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(m.between(MIN_MICROS, MAX_MICROS), F.timestamp_add("MICROSECOND", m, epoch))
 
 
 def ntz_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz`` wall clock, with
     no time zone applied (so the order of wall clocks is kept exactly)."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+
+
+def epoch_millis(millis: Column | str) -> Column:
+    """Milliseconds since the epoch as a timestamp (an instant); null
+    outside the years 1 to 9999."""
+    m = _col(millis)
+    return F.when(m.between(MIN_MICROS // 1000, MAX_MICROS // 1000), F.timestamp_millis(m))

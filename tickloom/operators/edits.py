@@ -80,7 +80,8 @@ def versioned_update(rows: DataFrame, summary: DataFrame) -> DataFrame:
         "id",
         *KEY,
         F.when(hit, F.col("last_value")).otherwise(F.col("value")).alias("value"),
-        F.when(hit, F.col("ver") + F.col("m")).otherwise(F.col("ver")).cast("int").alias("ver"),
+        # A version beyond the int range becomes null instead of failing.
+        F.when(hit, F.col("ver") + F.col("m")).otherwise(F.col("ver")).try_cast("int").alias("ver"),
         "created",
         F.when(hit, F.col("last_at")).otherwise(F.col("lastupd")).alias("lastupd"),
         hit.alias("changed"),
@@ -98,7 +99,7 @@ def insert_defaults(rows: DataFrame, summary: DataFrame) -> DataFrame:
         F.expr("uuid()").alias("id"),
         *KEY,
         F.col("last_value").alias("value"),
-        F.col("m").cast("int").alias("ver"),
+        F.col("m").try_cast("int").alias("ver"),
         F.col("first_at").alias("created"),
         F.col("last_at").alias("lastupd"),
     )
@@ -122,6 +123,6 @@ def applied_changes(valid: DataFrame, rows: DataFrame) -> DataFrame:
         *KEY,
         F.when(is_new & (F.col("_k") == 1), F.lit("c")).otherwise(F.lit("u")).alias("op"),
         "value",
-        (F.coalesce(F.col("base_ver"), F.lit(0)) + F.col("_k")).cast("int").alias("ver"),
+        (F.coalesce(F.col("base_ver"), F.lit(0)) + F.col("_k")).try_cast("int").alias("ver"),
         F.col("edited_at").alias("lastupd"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.bytes import epoch_date, local_micros, price_decimal
+from tickloom.functions.bytes import epoch_date, epoch_millis, local_micros, price_decimal
 from tickloom.schemas import CHANGE_ENVELOPE, PRICE_TYPE, VOLUME_TYPE
 
 ROW_COLUMNS = ["id", "market", "ticker", "trade_date", "price", "volume", "company_name", "ver", "created", "lastupd"]
@@ -62,7 +62,7 @@ def change_scan(changes: DataFrame) -> DataFrame:
         "op",
         F.col("source.schema").alias("schema_name"),
         F.col("source.table").alias("table_name"),
-        F.timestamp_millis(F.col("source.ts_ms")).alias("commit_time"),
+        epoch_millis(F.col("source.ts_ms")).alias("commit_time"),
         *decoded_row(change_row()),
     )
 
