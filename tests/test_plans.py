@@ -36,3 +36,11 @@ def test_history_decodes_once(spark, data_dir):
     plan = _plan(history.quote_changelog(t))
     assert "MapInArrow" not in plan and "ArrowEvalPython" not in plan
     assert "Window" in plan
+
+
+def test_key_joins_stay_equi_joins(spark, data_dir):
+    t = materialize(feeds.ticks(spark, os.path.join(data_dir, "sf0.001")))
+    for df in (history.quote_changelog(t), quotes.quote_outer_merge(t)):
+        plan = _plan(df)
+        assert "NestedLoop" not in plan and "Cartesian" not in plan
+        assert "HashJoin" in plan or "SortMergeJoin" in plan

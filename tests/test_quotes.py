@@ -135,3 +135,23 @@ def test_chunked_row_number_matches_plain_numbering(spark):
     got = chunked_row_number(df, ["k"], [F.col("t"), F.col("i")], (F.col("t") / 7).cast("bigint"), "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "i")))
     assert sorted(got.select("k", "t", "i", "n").collect()) == sorted(want.select("k", "t", "i", "n").collect())
+
+
+def test_keys_with_null_parts_are_kept(spark):
+    import datetime as dt
+
+    from helpers import TICK_SCHEMA
+
+    from tickloom.schemas import PRICE_TOPIC, VOLUME_TOPIC
+
+    at = dt.datetime(2026, 4, 8, 14, tzinfo=dt.timezone.utc)
+    rows = [
+        (PRICE_TOPIC, 0, 1, at, None, "ZXQ", None, "price", Decimal("1.00"), None, None),
+        (VOLUME_TOPIC, 0, 2, at + dt.timedelta(seconds=5), None, "ZXQ", None, "volume", None, Decimal("7.00"), None),
+        (PRICE_TOPIC, 0, 3, at + dt.timedelta(seconds=9), None, "ZXQ", None, "price", Decimal("2.00"), None, None),
+    ]
+    t = spark.createDataFrame(rows, TICK_SCHEMA)
+    cl = sorted(history.quote_changelog(t).collect(), key=lambda r: r.ver)
+    assert [(r.ver, r.spot, r.volume) for r in cl] == [(1, Decimal("1.00"), None), (2, Decimal("1.00"), Decimal("7.00")), (3, Decimal("2.00"), Decimal("7.00"))]
+    merged = quotes.quote_outer_merge(t).collect()
+    assert len(merged) == 1 and merged[0].ver == 3 and merged[0].market is None

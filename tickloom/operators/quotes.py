@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.change import change_pct_exact, change_pct_rounded
 from tickloom.operators.fold import TickOrder, record_order, summarize
+from tickloom.operators.joins import join_on_keys
 from tickloom.schemas import KEY, PRICE_TYPE, QUOTE_COLUMNS, RAW_VOLUME_TYPE
 
 
@@ -181,7 +182,7 @@ def quote_outer_merge_feeds(
     o = order or record_order()
     p = summarize(price_ticks, o).select(*KEY, "open", "low", "high", "spot", "n_prices")
     v = summarize(volume_ticks, o).select(*KEY, "volume", "n_volumes")
-    m = p.join(v, on=KEY, how="full")
+    m = join_on_keys(p, v, KEY, "full")
     return m.select(
         *KEY,
         "spot",

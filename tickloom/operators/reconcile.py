@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.formats import utc_wall_clock
+from tickloom.operators.joins import join_on_keys
 from tickloom.schemas import KEY
 
 COMPARED = ["open", "low", "high", "spot", "volume", "ver"]
@@ -33,7 +34,7 @@ def reconcile(left: DataFrame, right: DataFrame, left_name: str = "feed", right_
     Output: the key, ``status`` and both sides' compared values."""
     a = left.select(*KEY, *[F.col(c).alias(f"{left_name}_{c}") for c in COMPARED], F.lit(True).alias("_l"))
     b = right.select(*KEY, *[F.col(c).alias(f"{right_name}_{c}") for c in COMPARED], F.lit(True).alias("_r"))
-    j = a.join(b, on=KEY, how="full")
+    j = join_on_keys(a, b, KEY, "full")
     differs = reduce(lambda x, y: x | y, [~F.col(f"{left_name}_{c}").eqNullSafe(F.col(f"{right_name}_{c}")) for c in COMPARED])
     status = (
         F.when(F.col("_r").isNull(), F.lit(f"{left_name}_only"))

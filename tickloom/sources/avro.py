@@ -80,10 +80,9 @@ def load_registry(schemas: DataFrame, max_schemas: int = MAX_REGISTRY_SCHEMAS) -
 
 
 def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    try:
-        b = buf[pos]
-    except IndexError:
-        raise _Truncated from None
+    """Zig-zag varint.  Reading past the end raises IndexError, which the
+    caller treats as a truncated body."""
+    b = buf[pos]
     if b < 0x80:
         # Most values (lengths, small ints) fit in one byte.
         return (b >> 1) ^ -(b & 1), pos + 1
@@ -91,17 +90,14 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
     shift = 7
     pos += 1
     while True:
-        if pos >= len(buf):
-            raise _Truncated
         b = buf[pos]
         pos += 1
         acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
+        if b < 0x80:
+            return (acc >> 1) ^ -(acc & 1), pos
         shift += 7
         if shift > 63:
             raise ValueError("varint too long")
-    return (acc >> 1) ^ -(acc & 1), pos
 
 
 def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
@@ -133,8 +129,6 @@ def _read_null(buf: bytes, pos: int):
 
 
 def _read_boolean(buf: bytes, pos: int):
-    if pos >= len(buf):
-        raise _Truncated
     return buf[pos] != 0, pos + 1
 
 
