@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.change import change_pct_exact, change_pct_rounded
 from tickloom.operators.fold import TickOrder, record_order, summarize
 from tickloom.operators.joins import join_on_keys
-from tickloom.schemas import KEY, PRICE_TYPE, QUOTE_COLUMNS, RAW_VOLUME_TYPE
+from tickloom.schemas import KEY, PRICE_TYPE, RAW_VOLUME_TYPE
 
 
 def _clock(clock: Column | None) -> Column:
@@ -196,6 +196,3 @@ def quote_outer_merge_feeds(
         _clock(clock).alias("last_upd_date"),
     )
 
-
-def select_quote(df: DataFrame) -> DataFrame:
-    return df.select(*QUOTE_COLUMNS)

@@ -117,7 +117,6 @@ def _classified(records: DataFrame, registry: dict[int, str], kinds: tuple[str,
         F.col("route").alias("kind"),
         F.when(F.col("route") == "price", price).alias("price"),
         F.when(F.col("route") == "volume", volume).alias("volume"),
-        F.when(F.col("route") == "volume", unscaled_integer(F.col("avro_volume"))).alias("volume_unscaled"),
         local_micros(F.col("avro_lastupd")).alias("lastupd"),
     )
 
@@ -126,14 +125,13 @@ def feed_ticks(
     records: DataFrame,
     registry: dict[int, str],
     kinds: tuple[str, ...] = ("price", "volume"),
-    with_unscaled: bool = False,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Accepted feed records as typed ticks (``TICK_COLUMNS``), one per record,
     repeats included.  ``kinds`` restricts the feeds kept (routing happens
     before decoding, so unwanted feeds are never decoded); ``carry`` names
     record columns to pass through."""
-    cols = TICK_COLUMNS + (["volume_unscaled"] if with_unscaled else []) + list(carry)
+    cols = TICK_COLUMNS + list(carry)
     return _classified(records, registry, kinds, carry).where(F.col("reason").isNull() & (F.col("kind") != "reject")).select(*cols)
 
 

@@ -42,8 +42,6 @@ from tickloom.schemas import KEY, PRICE_TYPE, VOLUME_TYPE
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FOLD_INPUT = ["topic", "partition", "offset", "ts_us", *KEY, "price_c", "volume_c"]
-
 # Cents travel as doubles (exact below 2**53, which covers decimal(15,2));
 # missing values are NaN in Python and null in Spark.
 FOLD_OUTPUT = (
