@@ -52,3 +52,22 @@ def test_snapshot_stream_equals_batch(spark, scratch):
     got = jobs.read_upserts(spark, out, "snap", ["market", "ticker", "trade_date"]).select(*cols)
     want = quotes.quote_snapshot(spark.createDataFrame(rows, TICK_SCHEMA)).select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_key_split_over_several_arrow_batches(spark, scratch):
+    rows = golden_rows()
+    stage = os.path.join(scratch, "ticks")
+    out = os.path.join(scratch, "out")
+    _stage(spark, rows, stage, 1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # Three rows per Arrow batch: the busiest key's ticks reach the fold in
+    # several chunks within one micro-batch.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        s = spark.readStream.schema(TICK_SCHEMA).parquet(stage)
+        jobs.run_to_end([jobs.append_sink(live.consolidate(s), out, "quote")])
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    got = spark.read.parquet(os.path.join(out, "quote")).select(*COLS)
+    want = history.quote_changelog(spark.createDataFrame(rows, TICK_SCHEMA)).select(*COLS)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
