@@ -49,8 +49,14 @@ def spread_for_decoding(df: DataFrame) -> DataFrame:
     alone and cost no shuffle."""
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the RDD layer (Spark Connect)
+        # keep the input as Spark splits it.
+        return df
+    if partitions * 2 <= cores:
         return df.repartition(cores)
     return df
 
