@@ -36,9 +36,11 @@ def materialize(df: DataFrame) -> DataFrame:
     so the Python decoding runs once.  Without a checkpoint directory the
     DataFrame is returned as it is (correct, but decoded per branch).
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    try:
+        has_dir = bool(df.sparkSession.sparkContext.getCheckpointDir())
+    except Exception:
+        has_dir = False
+    return df.checkpoint(eager=True) if has_dir else df
 
 
 def spread_for_decoding(df: DataFrame) -> DataFrame:
