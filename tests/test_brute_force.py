@@ -144,3 +144,16 @@ def test_change_scan(spark, root):
         return tuple(str(v) for v in x)
 
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_time_formats(spark, root):
+    want = {}
+    for t in feeds.feed_ticks(spark, root).collect():
+        # Collected timestamps are naive local times of this process.
+        ts = t.timestamp.astimezone(dt.timezone.utc)
+        base = ts.strftime("%Y-%m-%dT%H:%M:%S")
+        us = ts.microsecond
+        frac = "" if us == 0 else (f".{us // 1000:03d}" if us % 1000 == 0 else f".{us:06d}")
+        want[(t.topic, t.partition, t.offset)] = (str(t.trade_date), base + frac + "Z", base)
+    got = {(r.topic, r.partition, r.offset): (r.trade_date_text, r.instant_text, r.local_text) for r in feeds.quote_time_format(spark, root).collect()}
+    assert got == want
