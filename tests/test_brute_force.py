@@ -101,7 +101,7 @@ def test_quote_json_parses_back_to_the_snapshot(spark, root):
         assert list(v) == ["market", "ticker", "tradeDate", "spot", "open", "low", "high", "close", "change", "volume", "ver", "lastUpdDate"]
         s = snap[k]
         assert (_num(v["spot"]), _num(v["open"]), _num(v["volume"]), v["ver"], v["close"]) == (_num(s.spot), _num(s.open), _num(s.volume), s.ver, None)
-        assert dt.datetime.fromisoformat(v["lastUpdDate"].replace("Z", "+00:00")).replace(tzinfo=None) == last[k]
+        assert dt.datetime.fromisoformat(v["lastUpdDate"].replace("Z", "+00:00")) == last[k].astimezone(dt.timezone.utc)
 
 
 def test_feed_quote_key_is_json_of_the_value_key(spark, root):
