@@ -66,7 +66,7 @@ def test_quote_snapshot_and_changelog_match_sequential_fold(spark, root):
     assert got == want
 
 
-def test_cdc_quote_snapshot_matches_sequential_fold(spark, root):
+def test_cdc_quotes_match_sequential_fold(spark, root):
     rows = spark.read.parquet(os.path.join(root, "change_log.parquet")).collect()
     picked = []
     for r in rows:
@@ -82,8 +82,12 @@ def test_cdc_quote_snapshot_matches_sequential_fold(spark, root):
         key = (a.market, a.ticker, dt.date(1970, 1, 1) + dt.timedelta(days=a.trade_date))
         picked.append(((s.lsn, r.ts_ms, s.table), key, "price" if s.table == "price_feed" else "volume", value))
     picked.sort(key=lambda x: x[0])
-    state, _ = _fold((k, kind, v) for _, k, kind, v in picked)
+    state, history = _fold((k, kind, v) for _, k, kind, v in picked)
     _compare(cdc.cdc_quote_snapshot(spark, root).collect(), state)
+    cl = cdc.cdc_quote_changelog(spark, root).collect()
+    got = sorted(((r.market, r.ticker, r.trade_date), r.ver, r.spot, r.open, r.low, r.high, r.volume) for r in cl)
+    want = sorted((k, q["ver"], q["spot"], q["open"], q["low"], q["high"], q["volume"]) for k, q in history)
+    assert got == want
 
 
 def test_edit_jobs_match_plain_python_over_odd_tables(spark, data_dir):

@@ -11,9 +11,10 @@ from tickloom.operators.fold import TickOrder, pack_seq_wide
 from tickloom.plans.tables import table, table_path
 from tickloom.sources import changes as ch
 
-# Log positions advance by the size of the change records; 2^36 bytes of log
-# per chunk keeps the history scan of a busy key spread over many tasks.
-LSN_CHUNK = 2**36
+# Log positions advance by the size of the change records, so a chunk of
+# 2^24 bytes (16 MiB) of log holds a bounded number of changes however busy a
+# key is, and the history scan of a busy key spreads over many tasks.
+LSN_CHUNK = 2**24
 
 
 def change_log(spark: SparkSession, root: str) -> DataFrame:
