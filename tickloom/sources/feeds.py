@@ -46,9 +46,10 @@ def read_records(spark: SparkSession, path: str, fmt: str = "parquet", **options
     return spark.read.format(fmt).options(**options).load(path).select(*_RECORD_COLUMNS)
 
 
-def read_record_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Topic records as a stream.  For files the schema is given explicitly;
-    for ``fmt="kafka"`` pass the broker options (``includeHeaders`` is set)."""
+def read_record_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet", **options) -> DataFrame:
+    """Topic records as a stream.  For files (``path``) the schema is given
+    explicitly; for ``fmt="kafka"`` pass the broker options instead of a
+    path (``includeHeaders`` is set)."""
     reader = spark.readStream.format(fmt).options(**options)
     if fmt == "kafka":
         return reader.option("includeHeaders", "true").load().select(*_RECORD_COLUMNS)
