@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters encoded at a time, and pieces remembered by one worker.
 SLICE_CHARS = 1_000_000
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 250_000
 
 
 def byte_characters() -> list[str]:
@@ -201,8 +201,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
         from tokenizers import Tokenizer
 
         table = {char: byte for byte, char in enumerate(byte_characters())}
-        vocabulary = Tokenizer.from_str(shared.value).get_vocab()
-        token_bytes = {rank: bytes(table[c] for c in chars) for chars, rank in vocabulary.items()}
+        token_bytes = {rank: bytes(table[c] for c in chars) for chars, rank in Tokenizer.from_str(shared.value).get_vocab().items()}
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
