@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Labelled documents that the model learns from, at most.
 TRAINING_ROWS = 20_000
 THRESHOLD = 0.7
+N_STATISTICS = 21
 
 
 def _classes() -> np.ndarray:
@@ -44,7 +45,7 @@ def text_statistics(text: str, classes: np.ndarray) -> list[float]:
     raw = text.encode("utf-8", "replace")
     words = text.split()
     if not words:
-        return [0.0] * 21
+        return [0.0] * N_STATISTICS
     codes = np.frombuffer(raw, np.uint8)
     by_byte = np.bincount(codes, minlength=256)
     share = np.bincount(classes, by_byte, 8) / len(raw)
@@ -93,7 +94,7 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, training_rows: int = T
     out."""
     known = statistics.join(labels.where(F.col("label").isNotNull()), "doc_id")
     rows = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).select("statistics", "label").collect()
-    x = np.array([r["statistics"] for r in rows], dtype=np.float32).reshape(len(rows), -1)
+    x = np.array([r["statistics"] for r in rows], dtype=np.float32).reshape(len(rows), N_STATISTICS)
     y = np.array([r["label"] for r in rows], dtype=np.float64)
     check = np.arange(len(y)) % 5 == 4
     trees = boosting.fit_trees(x[~check], y[~check])
