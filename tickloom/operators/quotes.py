@@ -60,11 +60,11 @@ def quote_snapshot_case_folded(ticks: DataFrame, order: TickOrder | None = None,
 
 
 def quote_snapshot_dedup(
-    ticks: DataFrame, order: TickOrder | None = None, clock: Column | None = None, identity: tuple[str, ...] = ("topic", "partition", "offset")
+    ticks: DataFrame, order: TickOrder | None = None, clock: Column | None = None
 ) -> DataFrame:
-    """Quotes counting each delivered record once: ticks equal in
-    ``identity`` (a replayed record) count as one tick."""
-    return quote_snapshot(ticks.dropDuplicates(list(identity)), order, clock)
+    """Quotes counting each delivered record once: a replayed record gives an
+    identical tick, and identical ticks count as one."""
+    return quote_snapshot(ticks.distinct(), order, clock)
 
 
 def _measure_summary(ticks: DataFrame, kind: str, order: TickOrder | None) -> DataFrame:

@@ -41,27 +41,3 @@ def materialize(df: DataFrame) -> DataFrame:
     except Exception:
         has_dir = False
     return df.checkpoint(eager=True) if has_dir else df
-
-
-def spread_for_decoding(df: DataFrame) -> DataFrame:
-    """Spread a batch input that Spark reads as fewer partitions than there
-    are cores (a few large files with one row group each cannot be split)
-    over all cores, so the Python decoding is not confined to a few tasks.
-    Inputs already read as many partitions, as large tables are, are left
-    alone and cost no shuffle."""
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the RDD layer (Spark Connect)
-        # keep the input as Spark splits it.
-        return df
-    if partitions * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
-def feed_records_for_decoding(spark: SparkSession, root: str) -> DataFrame:
-    return spread_for_decoding(feed_records(spark, root))

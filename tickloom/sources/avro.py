@@ -25,9 +25,13 @@ import struct
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.sources import avro_batch
 
 # Fields of the captured tables that decoding extracts by name, with the
 # Arrow type each is returned as.  Decimal fields stay raw bytes here.
@@ -54,24 +58,26 @@ BAD_FRAME = "bad_frame"
 UNKNOWN_SCHEMA = "unknown_schema"
 BAD_BODY = "bad_body"
 
-MAX_REGISTRY_SCHEMAS = 100_000
+#: Every task holds the schemas in memory.
+MAX_REGISTRY_BYTES = 16 << 20
 
 
 class _Truncated(Exception):
     pass
 
 
-def load_registry(schemas: DataFrame, max_schemas: int = MAX_REGISTRY_SCHEMAS) -> dict[int, str]:
+def load_registry(schemas: DataFrame, max_bytes: int = MAX_REGISTRY_BYTES) -> dict[int, str]:
     """Schema id -> Avro schema JSON, from a registry table
     ``(schema_id int, schema string, ...)``.
 
-    Raises if the registry is larger than ``max_schemas`` rather than pulling
-    an unbounded table to the driver.
+    Raises if the schemas take more than ``max_bytes`` rather than sending an
+    unbounded table to the driver and every task.
     """
-    rows = schemas.select("schema_id", "schema").limit(max_schemas + 1).collect()
-    if len(rows) > max_schemas:
-        raise ValueError(f"schema registry holds more than {max_schemas} schemas")
-    return {int(r["schema_id"]): r["schema"] for r in rows if r["schema_id"] is not None}
+    known = schemas.where(F.col("schema_id").isNotNull()).select("schema_id", "schema")
+    size = known.agg(F.sum(F.octet_length("schema") + 8).alias("size")).first()["size"] or 0
+    if size > max_bytes:
+        raise ValueError(f"the schemas of the registry take {size} bytes, more than {max_bytes}")
+    return {int(r["schema_id"]): r["schema"] for r in known.collect()}
 
 
 # ---------------------------------------------------------------------------
@@ -291,25 +297,40 @@ def _decoder(registry: dict[int, str], value_col: str, want_col: str | None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = compile_registry(registry)
+        plans = {sid: avro_batch.plan(json.loads(registry[sid])) for sid in compiled}
         for batch in batches:
-            values = batch.column(value_col).to_pylist()
-            wants = batch.column(want_col).to_pylist() if want_col else None
-            status, sids, rows = [], [], []
-            for i, v in enumerate(values):
-                if wants is not None and not wants[i]:
-                    st, sid, out = None, None, None
-                else:
-                    st, sid, out = decode_value(v, compiled)
-                status.append(st)
-                sids.append(sid if sid is None or -(2**31) <= sid < 2**31 else None)
-                rows.append(out if out is not None else empty)
-            cols = list(zip(*rows)) if rows else [[] for _ in names]
-            arrays = list(batch.columns)
-            arrays.append(pa.array(status, pa.string()))
-            arrays.append(pa.array(sids, pa.int32()))
-            arrays.extend(pa.array(c, t) for c, t in zip(cols, arrow_types))
-            out_names = list(batch.schema.names) + ["decode_status", "schema_id"] + ["avro_" + n for n in names]
-            yield pa.RecordBatch.from_arrays(arrays, names=out_names)
+            values = batch.column(value_col)
+            wants = batch.column(want_col).fill_null(False).to_numpy(zero_copy_only=False) if want_col else np.ones(len(values), dtype=bool)
+            data, start, end, framed_as = avro_batch.frames(values)
+            left = np.ones(len(values), dtype=bool)
+            # Records of each schema are read together; what is left is read
+            # one by one.  The parts are then put back in order.
+            order, statuses, ids, parts = [], [], [], [[] for _ in names]
+            for sid, steps in plans.items():
+                rows = np.flatnonzero(wants & (framed_as == sid))
+                if steps is None or not len(rows):
+                    continue
+                columns = dict(compiled[sid][1])
+                good, found = avro_batch.read(data, start[rows], end[rows], steps, {f: arrow_types[o] for o, f in columns.items()})
+                rows = rows[good]
+                left[rows] = False
+                order.append(rows)
+                statuses += [OK] * len(rows)
+                ids += [sid] * len(rows)
+                for o, (part, kind) in enumerate(zip(parts, arrow_types)):
+                    part.append(found[columns[o]] if o in columns else pa.nulls(len(rows), kind))
+            rest, fields = np.flatnonzero(left), []
+            for i in rest:
+                status, sid, out = decode_value(values[i].as_py(), compiled) if wants[i] else (None, None, None)
+                statuses.append(status)
+                ids.append(sid if sid is None or -(2**31) <= sid < 2**31 else None)
+                fields.append(out if out is not None else empty)
+            for part, column, kind in zip(parts, zip(*fields) if fields else [[] for _ in names], arrow_types):
+                part.append(pa.array(column, kind))
+            back = pa.array(np.argsort(np.concatenate([*order, rest]), kind="stable"))
+            added = [pa.array(statuses, pa.string()), pa.array(ids, pa.int32()), *map(pa.concat_arrays, parts)]
+            out_names = [*batch.schema.names, "decode_status", "schema_id", *("avro_" + n for n in names)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(column.take(back) for column in added)], names=out_names)
 
     return run
 

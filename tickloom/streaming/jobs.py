@@ -80,12 +80,13 @@ def append_sink(
 
 
 def upsert_sink(df: DataFrame, out_root: str, name: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write the rows an ``update``-mode stream emits, per micro-batch, to
-    ``<out_root>/<name>`` tagged with the batch id."""
+    """Write the rows an ``update``-mode stream emits, each micro-batch to a
+    folder of its own, ``<out_root>/<name>/batch_id=<n>``.  A batch that is
+    run again after a restart replaces what it wrote before."""
     path = os.path.join(out_root, name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
     w = df.writeStream.outputMode("update").option("checkpointLocation", _checkpoint(out_root, name)).foreachBatch(write_batch)
     return _trigger(w, trigger).start()
