@@ -34,11 +34,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that many of them hold.
 
-    A text that would lose more than half of itself is not a page with
-    boilerplate but a copy of other documents.  It stays whole, and the next
-    stage keeps one of its group."""
+    A text of which nothing would be left is a copy of other documents.  It
+    stays whole, and the next stage keeps one of its group."""
     cleaned = drop_common_lines(docs.withColumn("whole", F.coalesce("text", F.lit(""))))
-    text = F.when(2 * F.length("text") < F.length("whole"), F.col("whole")).otherwise(F.col("text"))
+    text = F.when(F.btrim("text", F.lit(" \t\n\x0b\f\r")) == "", F.col("whole")).otherwise(F.col("text"))
     return cleaned.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
