@@ -48,15 +48,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, written in the order of the mixture."""
-    return mix_sources(docs).repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(*COLUMNS)
+    """All documents with ``mix_position``, written in that order."""
+    return mix_sources(docs).repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(*COLUMNS, "mix_position")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, proven to decode to its text."""
-    encoded = encode_documents(docs, rank_file())
+    """Token ids of every document, proven to decode to its text.
+
+    Readers of the table get its files in any order, so ``mix_position`` stays
+    beside the ids: training reads the documents by it."""
+    encoded = encode_documents(docs.withColumn("place", F.struct("doc_id", "mix_position")), rank_file(), id_col="place")
     checked = decode_documents(encoded, rank_file()).withColumn("decoded_sha256", F.sha2("decoded", 256))
-    return checked.select("doc_id", "n_tokens", "token_ids", "decoded_sha256")
+    return checked.select("doc_id.doc_id", "doc_id.mix_position", "n_tokens", "token_ids", "decoded_sha256")
 
 
 STAGES = [
