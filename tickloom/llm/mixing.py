@@ -1,23 +1,28 @@
 """Interleaving sources so that each keeps its share at every point.
 
 A training run that reads sources one after another, or shuffles them, sees
-shares that drift from their targets.  Here the documents of each source form
-blocks, and the blocks are scheduled as periodic tasks under proportional
-fairness: with weight ``w``, block ``k`` is released at ``floor(k / w)`` and
-due at ``ceil((k + 1) / w)``.  Always taking the released block with the
-earliest deadline keeps every source within one block of its share.
-
-Weights are whole numbers of blocks in a cycle, so the schedule repeats after
-one cycle.  Only that cycle is worked out; each document then finds its place
-by arithmetic, without a global order over all documents.
+shares that drift from their targets.  Here sources are merged two at a time,
+as the leaves of a binary tree: of the first ``t`` turns of a pair with weights
+``a`` and ``b``, the first has ``t * a / (a + b)``, rounded.  The place of a
+turn in the merged order follows from its number by whole arithmetic, so each
+document finds its place in the mixture on its own, without a schedule or a
+global order, however many sources there are.
+
+Each merge adds half a turn of rounding, and the merges above it shrink that
+by the source's part in them.  Sources of like weight are merged first and
+heavy ones last, so these errors add up to less than two turns.  A turn is half
+a block of documents, which keeps every source within one block of its share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CYCLE = 1000
+from tickloom.llm.staging import staged
+
+#: Parts into which all weights together are divided.
+CYCLE = 1 << 28
 BLOCK_DOCS = 16
 CHUNKS = 1024
 
@@ -29,48 +34,72 @@ def tempered_weights(docs: DataFrame, source_col: str = "source", exponent: floa
 
 
 def cycle_shares(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """``source, share``: whole blocks of a cycle, at least one each, dealt by
-    largest remainder.  Null or negative weights count as 0.  More sources
-    than blocks in a cycle stop the job."""
-    everything = Window.partitionBy()
+    """``source, share``: weights as whole parts of a cycle, rounded, at least
+    one each.  Null or negative weights count as 0; if all do, shares are equal."""
     positive = F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))
-    quota = (cycle - F.col("n")) * F.coalesce(F.try_divide(positive, F.sum(positive).over(everything)), 1 / F.col("n"))
-    dealt = (
-        weights.withColumn("n", F.count("*").over(everything))
-        .withColumn("n", F.when(F.col("n") <= cycle, F.col("n")).otherwise(F.raise_error(F.lit("more sources than blocks in a cycle"))))
-        .withColumn("quota", quota)
-        .withColumn("whole", F.floor(F.col("quota") + 1e-9))
-        .withColumn("left", F.lit(cycle) - F.col("n") - F.sum("whole").over(everything))
-        .withColumn("turn", F.row_number().over(Window.orderBy((F.col("whole") - F.col("quota")), "source")))
+    totals = weights.agg(F.sum(positive).alias("total"), F.count("*").alias("n"))
+    part = F.coalesce(F.try_divide(positive, F.col("total")), 1 / F.col("n"))
+    return weights.crossJoin(F.broadcast(totals)).select("source", F.greatest(F.round(part * cycle), F.lit(1)).cast("bigint").alias("share"))
+
+
+def _source_key(source: str) -> Column:
+    """A source as a string that is never null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+
+
+def _numbered(rows: DataFrame, group: str, id_col: str, about: DataFrame | None = None) -> DataFrame:
+    """``rows`` with ``mix_row``, their number within ``group`` from 0, and the
+    columns that ``about`` has for the group.
+
+    Rows are numbered within chunks, so that a large group is spread over many
+    tasks; the chunks' sizes give each its first number."""
+    keyed = rows.withColumn("mix_chunk", F.pmod(F.xxhash64(id_col), F.lit(CHUNKS)).cast("int"))
+    before = Window.partitionBy(group).orderBy("mix_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = keyed.groupBy(group, "mix_chunk").count().select(group, "mix_chunk", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("mix_start"))
+    if about is not None:
+        starts = starts.join(about, group)
+    within = Window.partitionBy(group, "mix_chunk").orderBy(id_col)
+    numbered = keyed.withColumn("mix_row", F.row_number().over(within) - 1).join(starts, [group, "mix_chunk"])
+    return numbered.withColumn("mix_row", F.col("mix_start") + F.col("mix_row")).drop("mix_chunk", "mix_start")
+
+
+def merge_paths(shares: DataFrame) -> DataFrame:
+    """``mix_source, mix_path``: the merges from each source up to the whole
+    mixture, as ``(second, a, b)``: whether it is on the second side, and the
+    weights of both sides.
+
+    ``shares`` has ``mix_source, share``.  Shares with the same number of
+    binary digits form a class, merged as a balanced tree; then each class is
+    merged with all lighter ones.
+    """
+    leaves = _numbered(shares.withColumn("mix_class", F.length(F.bin("share"))), "mix_class", "mix_source")
+    # One row for each class, 29 at most by default.
+    lighter = Window.partitionBy().orderBy("mix_class").rowsBetween(Window.unboundedPreceding, -1)
+    classes = (
+        leaves.groupBy("mix_class")
+        .agg(F.sum("share").alias("a"), F.count("*").alias("n"))
+        .withColumn("b", F.sum("a").over(lighter))
+        .agg(F.sort_array(F.collect_list(F.struct("mix_class", "a", "b", "n"))).alias("classes"))
+    )
+    sides = (
+        leaves.crossJoin(F.broadcast(classes))
+        .withColumn("level", F.explode(F.expr("sequence(0, length(bin(filter(classes, c -> c.mix_class = mix_class)[0].n)))")))
+        .select("mix_source", "mix_class", "share", "level", F.expr("shiftright(mix_row, level + 1)").alias("node"), F.expr("shiftright(mix_row, level) % 2 = 1").alias("second"))
+    )
+    merges = (
+        sides.groupBy("mix_class", "level", "node")
+        .agg(F.sum(F.when(~F.col("second"), F.col("share"))).alias("a"), F.sum(F.when(F.col("second"), F.col("share"))).alias("b"))
+        .where("a is not null and b is not null")
     )
-    return dealt.select("source", (1 + F.col("whole") + (F.col("turn") <= F.col("left")).cast("int")).cast("int").alias("share"))
-
-
-def cycle_schedule(shares: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """``source, share, nth, slot``: the slot of each source's nth block in
-    the cycle, by earliest deadline among the released blocks."""
-    gathered = shares.agg(F.sort_array(F.collect_list(F.struct("share", "source"))).alias("sources")).where(F.size("sources") > 0)
-    # State: blocks placed so far of each source, and the source of each slot.
-    picks = F.expr(f"""
-        aggregate(
-          sequence(0, {cycle - 1}),
-          named_struct('placed', transform(sources, s -> 0), 'slots', cast(array() as array<struct<source:int,nth:int>>)),
-          (state, slot) -> transform(
-            array(array_min(filter(
-              transform(sources, (s, i) -> named_struct(
-                'due', cast(ceil((state.placed[i] + 1) * {cycle} / s.share) as int), 'source', i, 'nth', state.placed[i])),
-              job -> floor(job.nth * {cycle} / sources[job.source].share) <= slot))),
-            job -> named_struct(
-              'placed', transform(state.placed, (n, i) -> if(i = job.source, n + 1, n)),
-              'slots', concat(state.slots, array(named_struct('source', job.source, 'nth', job.nth))))
-          )[0]
-        ).slots""")
-    return gathered.select("sources", F.posexplode(picks).alias("slot", "job")).select(
-        F.expr("sources[job.source].source").alias("source"),
-        F.expr("sources[job.source].share").alias("share"),
-        F.col("job.nth").alias("nth"),
-        "slot",
+    within = (
+        sides.join(merges, ["mix_class", "level", "node"])
+        .groupBy("mix_source")
+        .agg(F.sort_array(F.collect_list(F.struct("level", "second", "a", "b"))).alias("within"))
     )
+    path = F.expr("""concat(
+        transform(coalesce(within, array()), m -> struct(m.second as second, m.a as a, m.b as b)),
+        transform(filter(classes, c -> c.mix_class >= mix_class and c.b is not null), c -> struct(c.mix_class > mix_class as second, c.a as a, c.b as b)))""")
+    return leaves.join(within, "mix_source", "left").crossJoin(F.broadcast(classes)).select("mix_source", path.alias("mix_path"))
 
 
 def mix_sources(
@@ -84,41 +113,25 @@ def mix_sources(
     """``docs`` with ``mix_position``, the place of each row in the mixture.
 
     Every row stays.  Reading by ``mix_position`` gives each source its share
-    of blocks, less than one block off at any point, until a source runs out;
-    its later slots then stay empty and the others follow in the same order.
-    ``weights`` (source, weight) must name every source of ``docs`` once; by
-    default they are ``tempered_weights``.
+    of documents, less than one block off at any point, until a source runs
+    out; its later places then stay empty and the others follow in the same
+    order.  ``weights`` (source, weight) must name every source of ``docs``
+    once; by default they are ``tempered_weights``.  Weights are rounded to
+    whole parts of ``cycle``, at least one each.
 
     A null source is a source of its own.  Rows that repeat an id each get a
     place.  A column named ``mix_position`` is replaced, all others stay.
     """
     weights = tempered_weights(docs, source_col) if weights is None else weights
-    schedule = cycle_schedule(cycle_shares(weights, cycle), cycle)
-    # Rows are numbered within chunks of a source, so that a large source is
-    # spread over many tasks; the chunks' sizes give each its first number.
-    source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    keyed = docs.drop("mix_position").withColumns({"mix_source": source, "mix_chunk": F.pmod(F.xxhash64(id_col), F.lit(CHUNKS)).cast("int")})
-    before = Window.partitionBy("mix_source").orderBy("mix_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = keyed.groupBy("mix_source", "mix_chunk").count().select(
-        "mix_source", "mix_chunk", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("mix_start")
-    )
-    shares = schedule.select(F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("mix_source"), "share").distinct()
-    slots = schedule.select(
-        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("mix_source"), F.col("nth").alias("mix_nth"), "slot"
-    )
-    within = Window.partitionBy("mix_source", "mix_chunk").orderBy(id_col)
-    # Sources and slots of a cycle are at most ``cycle`` rows, whatever the input.
-    numbered = (
-        keyed.withColumn("mix_row", F.row_number().over(within) - 1)
-        .join(starts, ["mix_source", "mix_chunk"])
-        .join(F.broadcast(shares.withColumnRenamed("share", "mix_share")), "mix_source")
-        .withColumn("mix_row", F.col("mix_start") + F.col("mix_row"))
-        .withColumn("mix_block", F.floor(F.col("mix_row") / block_docs))
-        .withColumn("mix_nth", (F.col("mix_block") % F.col("mix_share")).cast("int"))
-        .join(F.broadcast(slots.withColumnRenamed("slot", "mix_slot")), ["mix_source", "mix_nth"])
-    )
-    turn = F.floor(F.col("mix_block") / F.col("mix_share")) * cycle + F.col("mix_slot")
-    position = (turn * block_docs + F.col("mix_row") % block_docs).cast("bigint")
+    shares = staged(cycle_shares(weights, cycle).select(_source_key("source").alias("mix_source"), "share"), "mix-shares")
+    numbered = _numbered(docs.drop("mix_position").withColumn("mix_source", _source_key(source_col)), "mix_source", id_col, merge_paths(shares))
+    # From the number of a turn on one side of a merge to its number in both.
+    # The cycle of a merge has a + b turns, so products stay below 2 ** 63.
+    turn_docs = max(1, block_docs // 2)
+    turn = F.expr(f"""aggregate(mix_path, mix_row div {turn_docs}, (t, m) -> if(m.second,
+        t div m.b * (m.a + m.b) + (2 * (t % m.b) + 1) * (m.a + m.b) div (2 * m.b),
+        t div m.a * (m.a + m.b) + ((2 * (t % m.a) + 1) * (m.a + m.b) - 1) div (2 * m.a)))""")
+    position = (turn * turn_docs + F.col("mix_row") % turn_docs).cast("bigint")
     return numbered.withColumn("mix_position", position).select(*[c for c in docs.columns if c != "mix_position"], "mix_position")
 
 
