@@ -85,8 +85,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     by_digest = digests.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
     settled = by_digest.where("copies > 1").select("digest").unionByName(stored)
     marked = mark_possible(texts, F.col("digest"), slot_bitmap(settled, F.col("digest")), "maybe_settled")
-    firsts = by_digest.join(stored, "digest", "left_anti").select("doc_id", "digest").hint("shuffle_hash")
-    repeated = marked.where("maybe_settled").join(firsts, ["doc_id", "digest"], "left_semi")
+    firsts = by_digest.join(stored, "digest", "left_anti").select(F.col("doc_id").alias("first_id"), F.col("digest").alias("first_digest"))
+    # The first id is null where all copies have none.
+    is_first = (F.col("digest") == F.col("first_digest")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    repeated = marked.where("maybe_settled").join(firsts.hint("shuffle_hash"), is_first, "left_semi")
     for missing in (marked.where("not maybe_settled"), repeated):
         _encoded(missing, definition, version).write.mode("append").parquet(cache_path)
 
