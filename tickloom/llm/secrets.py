@@ -19,11 +19,20 @@ from tickloom.llm.spans import count_kind, listed
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: kind: pattern, group whose length counts, least length
 FORMS = {"assign": (ASSIGN, 2, 6), "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]{24,}", 0, 24)}
-KEY_STRING = r"[A-Za-z0-9+/_=-]{20,}"
+#: An equals sign ends a string as padding; elsewhere it parts name and value.
+KEY_STRING = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+#: Words before a value that is long enough to be a key itself.
+NAME = r"^(?:(?:[A-Z]++|[a-z]++)[/_-])++(?=.{20})"
 WINDOW = 20
 #: Bits a character that a window must reach; at most log2(20) = 4.32.
 HEX_BITS, KEY_BITS = 3.0, 3.7
-ALLOWED = r"(?i)example|sample|placeholder|dummy|xxxx|0000|1234567|abcdef|^[0-9]+$|^[^0-9]+$|^[a-z]+([/_=-]+[a-z]+)*[0-9]{0,4}$"
+PLACEHOLDER = r"(?i)example|sample|placeholder|dummy|xxxx|0000|1234567|abcdef|^[0-9]+$"
+#: Names in words: capitals only begin words or fill them, unlike in random
+#: letters.  Up to four digits may follow.
+WORDS = (
+    r"^(?:[+/_=-]++|[A-Z]*+[a-z]{3,}+|[A-Z]++(?![a-z])|(?<![A-Za-z])[a-z]++"
+    r"|[A-Z][a-z]{2}(?![a-z])|(?:As|At|By|Id|If|In|Is|Of|On|Or|To|Up)(?![a-z]))++[0-9]{0,4}$"
+)
 SPAN = "array<struct<start:int,kind_order:int,kind:string,end:int,value:string>>"
 
 
@@ -99,7 +108,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def random(s: Column) -> Column:
         overlaps = F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         least = F.when(s["value"].rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(KEY_BITS))
-        return ~s["value"].rlike(ALLOWED) & ~overlaps & (window_bits(s["value"]) >= least)
+        allowed = F.regexp_replace(s["value"], NAME, "").rlike(PLACEHOLDER) | s["value"].rlike(WORDS)
+        return ~allowed & ~overlaps & (window_bits(s["value"]) >= least)
 
     return found.select("doc_id", "base_spans", F.sort_array(F.concat("base_spans", F.filter("candidates", random))).alias("spans"))
 
