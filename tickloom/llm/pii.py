@@ -42,7 +42,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_NUMBER = re.compile(r"(?<![0-9])[0-9]+(?:[\x20.-]{1,2}\(?[0-9]+\)?)*")
+_NUMBER = re.compile(r"[0-9]+(?:(?:\)[\x20.-]{0,2}|[\x20.-]{1,2})\(?[0-9]+)*")
 _SPELLED = re.compile(r"[\w.+-]{2,40}\s?(?:\(at\)|\[at\]|\bat\b|@)\s?[\w-]{2,40}\s?(?:\(dot\)|\[dot\]|\bdot\b)\s?[A-Za-z]{2,10}\b", re.I)
 _NEAR = re.compile(r"phone|tel\b|tél|mobile|call|fax|whatsapp|ssn|social|passport|iban|account|konto|contact|mail|write", re.I)
 _FAR = re.compile(r"order|invoice|version|page|item|part|serial|price|total|isbn|model|score|population|code", re.I)
@@ -82,6 +82,13 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _with_brackets(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with the bracket just outside it whose partner is inside."""
+    inside = text[start:end]
+    opened, closed = inside.count("("), inside.count(")")
+    return start - (closed > opened and text[start - 1 : start] == "("), end + (opened > closed and text[end : end + 1] == ")")
+
+
 def candidates(text: str) -> list[tuple[int, int, int]]:
     """Spans that may be personal; they may overlap each other."""
     found = []
@@ -89,13 +96,17 @@ def candidates(text: str) -> list[tuple[int, int, int]]:
         if run.end() - run.start() < 7:
             continue
         for m in _NUMBER.finditer(run[0]):
-            groups = list(re.finditer("[0-9]+", m[0]))
-            if sum(len(g[0]) for g in groups) < 7:
+            at = run.start() + m.start()
+            groups = [(at + g.start(), at + g.end()) for g in re.finditer("[0-9]+", m[0])]
+            if sum(end - start for start, end in groups) < 7:
                 continue
-            start = run.start() + m.start()
-            found.append((0, start, run.start() + m.end()))
-            if 2 < len(groups) < 12:  # a number beside a phone number joins it; propose it without either end
-                found += [(0, start + groups[1].start(), start + groups[-1].end()), (0, start, start + groups[-2].end())]
+            spans = {(groups[0][0], groups[-1][1])}
+            # Numbers beside each other join; propose every few neighbouring groups.
+            for i in range(len(groups)):
+                for j in range(i + 2, min(i + 5, len(groups)) + 1):
+                    if 7 <= sum(end - start for start, end in groups[i:j]) <= 15:
+                        spans.add((groups[i][0], groups[j - 1][1]))
+            found += [(0, *_with_brackets(text, *span)) for span in sorted(spans)]
     lower = text.lower()
     if "dot" in lower:
         found += [(1, m.start(), m.end()) for m in _SPELLED.finditer(text)]
@@ -138,7 +149,7 @@ def _examples(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(n):
         d = digits
         personal = {
-            "phone": lambda: pick([f"{d(3)}-{d(3)}-{d(4)}", f"{d(3)}.{d(3)}.{d(4)}", f"0{d(2)} {d(3)} {d(2)} {d(2)}", f"0{d(3)} {d(6)}"]),
+            "phone": lambda: pick([f"{d(3)}-{d(3)}-{d(4)}", f"({d(3)}) {d(3)}-{d(4)}", f"{d(3)}.{d(3)}.{d(4)}", f"0{d(2)} {d(3)} {d(2)} {d(2)}", f"0{d(3)} {d(6)}"]),
             "social": lambda: f"{d(3)}-{d(2)}-{d(4)}",
             "mail": lambda: pick(["{0} (at) {1} (dot) com", "{0} [at] {1} [dot] org", "{0} at {1} dot net"]).format(word(), word()),
         }
@@ -154,10 +165,14 @@ def _examples(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         name, make = pick(list((personal if label else other).items()))
         lead = pick([name, name + ":", word(), "call" if label else "page"])
         text, value = f"{word()} {word()} {lead} ", make()
-        whole = f"{text}{value} {word()} {word()}."
+        values = [value, make()] if name == "phone" and rng.random() < 0.5 else [value]
+        whole = f"{text}{' '.join(values)} {word()} {word()}."
         kind = int(not any(c.isdigit() for c in value))
-        x.append(span_features(whole, kind, len(text), len(text) + len(value)))
-        y.append(label)
+        spans = [(kind, start := whole.index(v, len(text)), start + len(v)) for v in values]
+        # Parts of a phone number and parts of two are candidates, but not personal.
+        parts = [c for c in candidates(whole) if c not in spans] if name == "phone" else []
+        x += [span_features(whole, *c) for c in spans + parts]
+        y += [label] * len(spans) + [0] * len(parts)
     return np.array(x, dtype=np.float32), np.array(y)
 
 
