@@ -14,6 +14,9 @@ to the tables of a folder:
 * ``secrets``       credentials and random-looking strings
 * ``vector_dedup``  groups of near-equal embedding vectors
 * ``quality``       quality scores from document statistics
+* ``nearest_vectors``    the nearest vectors of many queries, exact
+* ``conversation_trie``  what conversations share with each other
+* ``ranked_search``      the documents that match each item best
 
 ``staging``, ``slots``, ``components`` and ``boosting`` hold what several
 operators share.  Nothing else in the library imports this package.
