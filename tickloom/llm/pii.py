@@ -54,6 +54,11 @@ def passes_luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) < 4 and int(value or "0") < 256
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     end, at = 0, text.find("@")
     while at >= 0:
@@ -73,7 +78,7 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
         if run.end() - run.start() < 7:
             continue
         number, at = run[0], run.start()
-        found += [(1, at + m.start(), at + m.end()) for m in _IP.finditer(number) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(1, at + m.start(), at + m.end()) for m in _IP.finditer(number) if all(_is_byte(p) for p in m[0].split("."))]
         for m in _CARD.finditer(number):
             digits = m[0].replace(" ", "").replace("-", "")
             if 13 <= len(digits) <= 19 and passes_luhn(digits):
