@@ -11,6 +11,8 @@ list - placeholders, names in words, plain numbers - are not reported.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,31 +64,36 @@ def _matches(text: Column, kind: str, order: int, pattern: str, group: int, leas
 
 def window_bits(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits a character, of any ``window``
-    characters in a row; for shorter strings 0.
+    characters in a row of an ASCII string; for shorter strings 0.
 
     The entropy follows from the sum of n log n over the counts n of the
-    characters.  A character that enters or leaves changes one count by one.
+    characters.  The counts of the window are kept, and a character that
+    enters or leaves changes one of them by one, so that the work grows with
+    the length of the string.
     """
-
-    def weight(n: Column) -> Column:
-        return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
-
-    def count(part: Column, char: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, char, F.lit("")))
-
-    def step(state: Column, at: Column) -> Column:
-        # The window holds the characters before ``at`` (from 1), at most ``window``.
-        entering, held = F.substring(value, at, F.lit(1)), F.substring(value, F.greatest(at - window, F.lit(1)), F.least(at - 1, F.lit(window)))
-        leaving = F.when(at > window, F.substring(held, 1, 1))
-        rest = F.when(at > window, F.substring(held, 2, window)).otherwise(held)
-        left = F.when(leaving.isNotNull(), weight(count(held, leaving)) - weight(count(rest, leaving))).otherwise(F.lit(0.0))
-        n = count(rest, entering)
-        total = state["total"] - left + weight(n + 1) - weight(n)
-        bits = F.when(at >= window, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
-        return F.struct(total.alias("total"), F.greatest(state["best"], bits).alias("best"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.when(F.length(value) >= window, F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: s["best"])).otherwise(F.lit(0.0))
+    weights = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
+
+    def moved(state: Column, entering: Column, leaving: Column) -> Column:
+        n_in, n_out = state["counts"][entering], state["counts"][leaving]
+        total = state["total"] + weights[n_in + 1] - weights[n_in] + weights[n_out - 1] - weights[n_out]
+        counts = F.transform(state["counts"], lambda n, code: F.when(code == entering, n + 1).when(code == leaving, n - 1).otherwise(n))
+        return F.struct(counts.alias("counts"), total.alias("total"), F.least(state["least"], total).alias("least"))
+
+    def step(state: Column, pair: Column) -> Column:
+        return F.when(pair["entering"] == pair["leaving"], state).otherwise(moved(state, pair["entering"], pair["leaving"]))
+
+    def lowest(codes: Column) -> Column:
+        """The lowest sum of n log n of any window."""
+        first = F.slice(codes, 1, window)
+        counts = F.transform(F.sequence(F.lit(0), F.lit(127)), lambda code: F.size(F.filter(first, lambda c: c == code)))
+        total = F.aggregate(counts, F.lit(0.0), lambda sum_, n: sum_ + weights[n])
+        pairs = F.arrays_zip(F.slice(codes, window + 1, F.size(codes)).alias("entering"), F.slice(codes, 1, F.size(codes) - window).alias("leaving"))
+        return F.aggregate(pairs, F.struct(counts.alias("counts"), total.alias("total"), total.alias("least")), step, lambda s: s["least"])
+
+    # A one-element array names the codes, so that they are read only once.
+    least = F.transform(F.array(codes), lowest)[0]
+    return F.when(F.length(value) >= window, F.log2(F.lit(float(window))) - least / window).otherwise(F.lit(0.0))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
