@@ -142,6 +142,9 @@ def test_prefix_trie(spark):
     said = [("user", "hello there"), ("assistant", "hi"), ("user", " a\tb\n c "), ("", ""), ("user", "more " * 5000)]
     rng = np.random.default_rng(3)
     plain = [(i, tuple(said[j] for j in rng.integers(0, 5, rng.integers(1, 6)))) for i in range(150)] + [(200 + i, tuple(said)) for i in range(90)]
+    # Long ones: alone with copies, and two that part late.
+    long = tuple((role, f"{text} {i}") for i in range(9) for role, text in said)
+    plain += [(300, long), (301, long), (302, long[:9]), (303, long[:20] + long[5:30]), (304, long[:20] + long[6:9]), (305, long[2:])]
     rows = [(i, None if at == 0 else at, role or None, text or None, "x") for i, turns in plain for at, (role, text) in enumerate(turns)]
     rows.append((None, 0, "user", "of no conversation", "x"))
     gathered = gather_turns(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string, depth string").repartition(4))

@@ -9,6 +9,9 @@ conversations that end there and the nodes of the level below it, each cut by
 its last turn; grouping them by what is left gives the nodes of the level and
 their totals at once.  A beginning that many conversations share is thus one
 row from the level where they meet, and no level reads all turns again.
+
+A very long conversation would ask for a level a turn.  Where it goes on alone
+its nodes are a plain chain, so it is cut there and joins the levels above.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Nodes with more than this share of all nodes as children are looked up by
 #: broadcast; there can be no more than its inverse of them.
 BUSY_SHARE = 1 / 10_000
+#: Conversations longer than this are cut where they are alone, at a depth of
+#: this times a power of two.
+LONG = 8
+TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 NODE = "conv_id bigint, depth bigint, parent_conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint, ends_sha256 string"
 
 
@@ -49,7 +56,33 @@ def gather_turns(rows: DataFrame) -> DataFrame:
 
 def _key(path: Column) -> Column:
     """Names the node that ``path`` leads to."""
-    return F.sha2(F.concat_ws(",", path["digest"]), 256)
+    return F.coalesce(F.try_element_at(path, F.lit(-1))["key"], F.lit(""))
+
+
+def _paths(conversations: DataFrame) -> DataFrame:
+    """``conv_id, path``: for each turn a digest of all turns so far and the
+    number of its words."""
+
+    def step(path: Column, turn: Column) -> Column:
+        role, text = F.coalesce(turn["role"], F.lit("")), F.coalesce(turn["text"], F.lit(""))
+        key = F.sha2(F.concat_ws(":", _key(path), F.length(role), role, text), 256)
+        words = F.regexp_count(text, F.lit(WORD)).cast("bigint")
+        return F.concat(path, F.array(F.struct(key.alias("key"), words.alias("words"))))
+
+    turns = F.coalesce("turns", F.array().cast("array<struct<role:string,text:string>>"))
+    path = F.aggregate(turns, F.array().cast("array<struct<key:string,words:bigint>>"), step)
+    return conversations.where("conv_id is not null").select(F.col("conv_id").cast("bigint").alias("conv_id"), path.alias("path"))
+
+
+def _lone_tails(paths: DataFrame) -> DataFrame:
+    """Long conversations, equal ones as one, with the depth ``cut`` from
+    which they share nothing with others."""
+    whole = paths.where(F.col("depth") > LONG).groupBy("path", "depth").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+    whole = staged(whole.withColumn("key", _key(F.col("path"))), "long-conversations")
+    depths = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.col("depth") / LONG)).cast("int")), lambda i: (LONG * F.pow(2, i)).cast("int"))
+    tried = whole.select("key", "path", "depth", F.explode(depths).alias("cut")).where("cut < depth")
+    alone = tried.groupBy(F.element_at("path", F.col("cut"))["key"]).agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("cut").alias("cut"))
+    return whole.join(alone.where("n = 1").groupBy("key").agg(F.min("cut").alias("cut")), "key")
 
 
 def _ending(paths: DataFrame) -> DataFrame:
@@ -114,45 +147,48 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     their own, rows without one are left out, and an empty table has no
     nodes.  Other columns are not read.
     """
-    spark = conversations.sparkSession
-
-    def step(turn: Column) -> Column:
-        role, text = F.coalesce(turn["role"], F.lit("")), F.coalesce(turn["text"], F.lit(""))
-        return F.struct(
-            F.sha2(F.concat_ws(":", F.length(role), role, text), 256).alias("digest"),
-            F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("words"),
-        )
-
-    path = F.transform(F.coalesce("turns", F.array().cast("array<struct<role:string,text:string>>")), step)
-    paths = conversations.where("conv_id is not null").select(F.col("conv_id").cast("bigint").alias("conv_id"), path.alias("path"))
+    paths = staged(_paths(conversations).withColumn("depth", F.size("path")), "conversation-paths")
+    none = F.lit(0).cast("bigint")
+    tails = staged(_lone_tails(paths), "lone-tails")
+    # The nodes below the cut, and what the node at the cut gets from them.
+    words = F.aggregate(F.slice("path", F.col("at"), F.col("depth") - F.col("at") + 1), none, lambda total, turn: total + turn["words"])
+    chain = tails.withColumn("at", F.explode(F.sequence(F.col("cut") + 1, F.col("depth")))).select(
+        "conv_id", F.col("at").cast("bigint").alias("depth"), "n_convs", F.when(F.col("at") < F.col("depth"), none + 1).otherwise(none).alias("n_children"),
+        (none + 1).alias("n_leaves"), ((F.col("n_convs") - 1) * words).alias("saved_tokens"),
+        F.element_at("path", F.col("at"))["key"].alias("key"), F.element_at("path", F.col("at") - 1)["key"].alias("parent_key"), "cut",
+    )
+    chain = staged(chain, "chain-nodes")
+    tops = chain.where("depth = cut + 1").select(F.col("parent_key").alias("top"), (none + 1).alias("n_children"), "n_leaves", "saved_tokens")
+    cut = tails.join(tops, F.element_at("path", F.col("cut"))["key"] == F.col("top")).select(
+        F.slice("path", 1, F.col("cut")).alias("path"), F.col("cut").alias("depth"), "conv_id", *TOTALS
+    )
+    is_long = F.col("depth") > LONG
+    whole = paths.where(~is_long).unionByName(paths.where(is_long).join(tails.select("path"), "path", "left_anti")).select(
+        "path", "depth", "conv_id", (none + 1).alias("n_convs"), *[none.alias(c) for c in TOTALS[1:]]
+    )
     # Sorted by depth, so that a level reads only the parts that hold it.
-    paths = staged(paths.withColumn("depth", F.size("path")).sortWithinPartitions("depth"), "conversation-paths")
-    deepest = paths.agg(F.max("depth")).first()[0]
+    entering = staged(whole.union(cut).sortWithinPartitions("depth"), "trie-entries")
+    deepest = entering.agg(F.max("depth")).first()[0]
     if deepest is None:
-        return spark.createDataFrame([], NODE)
+        return conversations.sparkSession.createDataFrame([], NODE)
 
-    nodes = below = None
-    none = F.lit(0).cast("bigint")
+    nodes, below = chain.drop("cut"), None
+    path = F.col("path")
     for depth in range(deepest, -1, -1):
-        ended = paths.where(F.col("depth") == depth)
-        level = ended.select("path", "conv_id", (none + 1).alias("n_convs"), none.alias("n_children"), none.alias("n_leaves"), none.alias("saved_tokens"))
+        level = entering.where(F.col("depth") == depth).drop("depth")
         if below is not None:
             level = level.union(below.select(F.slice("path", 1, depth), "conv_id", "n_convs", none + 1, "n_leaves", "saved_tokens"))
-        own_words = F.coalesce(F.try_element_at("path", F.lit(-1))["words"], none)
+        own_words = F.coalesce(F.try_element_at(path, F.lit(-1))["words"], none)
         merged = (
             level.groupBy("path")
-            .agg(F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")])
+            .agg(F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in TOTALS])
             .withColumn("n_leaves", F.greatest("n_leaves", none + 1))
             .withColumn("saved_tokens", F.col("saved_tokens") + (F.col("n_convs") - 1) * own_words)
         )
         below = staged(merged, f"trie-level-{depth}")
-        nodes = below if nodes is None else nodes.union(below)
+        parent_key = F.when(F.size(path) > 0, _key(F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))))
+        nodes = nodes.union(below.select("conv_id", F.size(path).cast("bigint"), *TOTALS, _key(path), parent_key))
 
-    whole = F.col("path")
-    nodes = nodes.select(
-        "conv_id", F.size(whole).cast("bigint").alias("depth"), "n_convs", "n_children", "n_leaves", "saved_tokens", _key(whole).alias("key"),
-        F.when(F.size(whole) > 0, _key(F.slice(whole, 1, F.greatest(F.size(whole) - 1, F.lit(0))))).alias("parent_key"),
-    )
     nodes = staged(nodes.join(_ending(paths), "key", "left"), "trie-nodes")
     parents = nodes.where("n_children > 0").select(F.col("key").alias("parent_key"), F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("n"))
     is_busy = F.col("n") > nodes.count() * BUSY_SHARE
