@@ -156,7 +156,7 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
         "conv_id", F.col("at").cast("bigint").alias("depth"), "n_convs", F.when(F.col("at") < F.col("depth"), none + 1).otherwise(none).alias("n_children"),
         (none + 1).alias("n_leaves"), ((F.col("n_convs") - 1) * words).alias("saved_tokens"),
         F.element_at("path", F.col("at"))["key"].alias("key"), F.element_at("path", F.col("at") - 1)["key"].alias("parent_key"), "cut",
-    )
+    )
     chain = staged(chain, "chain-nodes")
     tops = chain.where("depth = cut + 1").select(F.col("parent_key").alias("top"), (none + 1).alias("n_children"), "n_leaves", "saved_tokens")
     cut = tails.join(tops, F.element_at("path", F.col("cut"))["key"] == F.col("top")).select(

@@ -144,7 +144,7 @@ def _dealt(vectors: DataFrame, pivots: np.ndarray, overlap: int) -> DataFrame:
             "shard", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
             "block", "vec_id", "copies", "vector", (F.col("turn") == 0).alias("own"),
         )
-    )
+    )
 
 
 def _lists(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

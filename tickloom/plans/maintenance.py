@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import audit, edits
-from tickloom.plans.tables import table
+from tickloom.plans.tables import new_folder, table
 from tickloom.sources import sinks
 
 DEFAULT_LOAD_DATE = dt.date(2026, 5, 29)
@@ -43,9 +43,10 @@ def merged_tables(rows: DataFrame, valid: DataFrame) -> DataFrame:
 
 def feed_edit_merge_job(spark: SparkSession, root: str, load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
     """New contents of the price and volume tables after a batch of
-    corrections (as ``run_edit_merge`` writes them)."""
-    rows, _, valid = _inputs(spark, root, load_date)
-    return merged_tables(rows, valid)
+    corrections, as ``run_edit_merge`` wrote them."""
+    names = ("price_feed", "volume_feed", "feed_edits")
+    written = run_edit_merge(spark, *[table(spark, root, name) for name in names], new_folder(spark, "edit-merge"), load_date)
+    return spark.read.parquet(os.path.join(written, "tables"))
 
 
 def run_edit_merge(
@@ -82,24 +83,15 @@ def run_edit_merge(
         norm = norm.join(applied.distinct(), on="edit_id", how="left_anti")
     valid = norm.where(F.col("reason").isNull())
     gen = sinks.next_generation(spark, out_root)
-    # The new ids of inserted rows are drawn once: the merged tables are
-    # written first and the change rows are derived from the written copy.
     merged = merged_tables(current, valid)
     merged.write.mode("errorifexists").parquet(os.path.join(gen, "tables"))
     edits.applied_changes(valid, current).write.mode("errorifexists").parquet(os.path.join(gen, "changes"))
     norm.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(os.path.join(gen, "rejects"))
     # The generation counts as complete once its marker exists.
-    _mark_complete(spark, gen)
+    sinks.mark_complete(spark, gen)
     return gen
 
 
-def _mark_complete(spark: SparkSession, gen: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(gen, "_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, False).close()
-
-
 def feed_constraint_check(spark: SparkSession, root: str) -> DataFrame:
     """Constraint violations in the price and volume table extracts."""
     return audit.feed_constraint_check(table(spark, root, "price_feed"), "price_feed").unionByName(

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.formats import instant_text, quote_key_json, quote_value_json
-from tickloom.operators import history, quotes, reconcile
+from tickloom.operators import bars, history, quotes, reconcile
 from tickloom.operators.fold import record_order, summarize
 from tickloom.plans.feeds import ticks
-from tickloom.plans.tables import materialize
+from tickloom.plans.tables import materialize, new_folder, table
 from tickloom.sources import sinks
 from tickloom.schemas import KEY, PRICE_TYPE
 from tickloom.functions.change import change_pct_rounded
@@ -159,3 +159,28 @@ def feed_log_reconcile(spark: SparkSession, root: str) -> DataFrame:
     from tickloom.plans.cdc import cdc_quote_snapshot
 
     return reconcile.reconcile(quote_snapshot(spark, root), cdc_quote_snapshot(spark, root))
+
+
+def intraday_bar_job(spark: SparkSession, root: str, seconds: int = bars.FIVE_MINUTES) -> DataFrame:
+    """Open, high, low, close and traded volume of every five minutes, for
+    charts and backtests."""
+    return bars.intraday_bars(ticks(spark, root), seconds)
+
+
+def write_daily_history(history_: DataFrame, out_root: str) -> str:
+    """Add days to the history under ``out_root``, or replace those that it
+    has: readers take each day from the newest complete run that wrote it."""
+    return sinks.write_generation(history_, out_root, partition_by=["trade_date"])
+
+
+def read_daily_history(spark: SparkSession, out_root: str) -> DataFrame | None:
+    rows = sinks.read_newest_parts(spark, out_root, "trade_date")
+    return rows if rows is None else rows.select(*bars.DAY_COLUMNS)
+
+
+def daily_close_job(spark: SparkSession, root: str) -> DataFrame:
+    """Closing price, change from the previous close, volume and company name
+    per instrument and trading day, written as a table by day."""
+    out_root = new_folder(spark, "daily-history")
+    write_daily_history(bars.daily_history(quote_snapshot(spark, root), table(spark, root, "company_profile")), out_root)
+    return read_daily_history(spark, out_root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,16 @@ def registry(spark: SparkSession, root: str) -> dict[int, str]:
     return avro.load_registry(table(spark, root, "avro_schemas"))
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder that no other run uses, on the storage that the session names
+    in ``spark.checkpoint.dir`` and shares with its executors.  Its files stay
+    until the owner of that storage clears it."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's checkpoint directory (shared
     storage on a cluster) and read it back, cutting its lineage.

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.operators import publish
 from tickloom.plans.cdc import capture_records
 from tickloom.schemas import KEY, PRICE_TOPIC, QUOTE_FEED_TOPIC, QUOTE_TOPIC, VOLUME_TOPIC
 from tickloom.sources import feeds
@@ -56,6 +57,13 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def kafka_rows(df: DataFrame, topic: str | None) -> DataFrame:
+    """The columns that the Kafka sink writes: key, value, topic and, where
+    ``df`` has them, headers.  Without ``topic`` each row names its own."""
+    key, value = F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+    return df.select(key, value, F.lit(topic).alias("topic") if topic else F.col("topic"), *[c for c in df.columns if c == "headers"])
+
+
 def append_sink(
     df: DataFrame,
     out_root: str,
@@ -63,14 +71,14 @@ def append_sink(
     trigger: dict | None = None,
     partition_by: list[str] | None = None,
     kafka_options: dict[str, str] | None = None,
+    topic_per_row: bool = False,
 ) -> StreamingQuery:
     """Append a stream to the Parquet folder ``<out_root>/<name>``, or, with
     ``kafka_options`` (``kafka.bootstrap.servers`` and so on), to the Kafka
-    topic ``name``: the rows' ``key`` and ``value`` columns become the
-    record key and value.  The checkpoint stays under ``out_root``."""
+    topic ``name`` or that of each row: the rows' ``key``, ``value`` and
+    ``headers`` become the record's.  The checkpoint stays under ``out_root``."""
     if kafka_options is not None:
-        rows = df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(name).alias("topic"))
-        w = rows.writeStream.format("kafka").options(**kafka_options).outputMode("append")
+        w = kafka_rows(df, None if topic_per_row else name).writeStream.format("kafka").options(**kafka_options).outputMode("append")
         w = w.option("checkpointLocation", _checkpoint(out_root, name))
         return _trigger(w, trigger).start()
     w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", _checkpoint(out_root, name))
@@ -212,6 +220,45 @@ def start_capture(changes: DataFrame, out_root: str, trigger: dict | None = None
     return [append_sink(capture_records(changes, schemas), out_root, "records", trigger, partition_by=["topic"])]
 
 
+def start_publish(
+    changes: DataFrame,
+    writers: dict[str, tuple[int, str]],
+    out_root: str,
+    trigger: dict | None = None,
+    schemas: tuple[str, ...] = ("stock",),
+    kafka_options: dict[str, str] | None = None,
+) -> list[StreamingQuery]:
+    """Publish captured changes to one topic per source table, as the records
+    that feed consumers read.
+
+    Changes are encoded once and appended to ``<out_root>/published``, by
+    ``outcome`` (``record`` or ``reject``) and ``topic``.  With
+    ``kafka_options`` a second stream sends the committed records on to their
+    Kafka topics.  The folder is written exactly once whatever restarts; a
+    Kafka topic may get the records of an interrupted micro-batch again."""
+    records = publish.topic_records(changes, writers, schemas)
+    outcome = F.when(F.col("reason").isNull(), F.lit("record")).otherwise(F.lit("reject"))
+    first = append_sink(records.withColumn("outcome", outcome), out_root, "published", trigger, partition_by=["outcome", "topic"])
+    if kafka_options is None:
+        return [first]
+    if _available_now(trigger):
+        run_to_end([first])
+    written = changes.sparkSession.readStream.schema(records.schema.add("outcome", "string")).parquet(os.path.join(out_root, "published"))
+    return [first, append_sink(written.where("outcome = 'record'"), out_root, "topics", trigger, kafka_options=kafka_options, topic_per_row=True)]
+
+
+def read_published(spark: SparkSession, out_root: str) -> DataFrame:
+    """The records that ``start_publish`` wrote."""
+    rows = spark.read.parquet(os.path.join(out_root, "published"))
+    return rows.where(F.col("outcome") == "record").select(*publish.PUBLISH_COLUMNS)
+
+
+def read_unpublished(spark: SparkSession, out_root: str) -> DataFrame:
+    """The changes that ``start_publish`` could not encode, with the reason."""
+    rows = spark.read.parquet(os.path.join(out_root, "published"))
+    return rows.where(F.col("outcome") == "reject").select("lsn", "topic", "key", "reason")
+
+
 def run_to_end(queries: list[StreamingQuery]) -> None:
     """Wait for ``availableNow`` queries to finish; raise their errors."""
     for q in queries:
