@@ -60,6 +60,19 @@ def src_topic_header(topic: Column) -> Column:
     return F.array(F.struct(F.lit(SRC_TOPIC_HEADER).alias("key"), F.encode(topic, "UTF-8").alias("value")))
 
 
+def insert_topic_field(changes: DataFrame, prefix: str = "postgres", delimiter: str = "_") -> DataFrame:
+    """Change envelopes as a column ``value``, tagged with their destination
+    topic in the field ``src_topic``."""
+    topic = F.concat_ws(delimiter, F.lit(prefix), "source.schema", "source.table")
+    return changes.select(F.struct(*changes.columns, topic.alias(SRC_TOPIC_HEADER)).alias("value"))
+
+
+def field_to_header(messages: DataFrame, field: str = SRC_TOPIC_HEADER) -> DataFrame:
+    """Move ``field`` out of ``value`` into a header of the same name."""
+    header = F.struct(F.lit(field).alias("key"), F.encode(F.col("value")[field], "UTF-8").alias("value"))
+    return messages.select(F.col("value").dropFields(field).alias("value"), F.array(header).alias("headers"))
+
+
 def unwrap(changes: DataFrame) -> DataFrame:
     """New row states: changes with op r, c or u and a non-null after row;
     deletes are dropped."""

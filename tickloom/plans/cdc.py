@@ -50,13 +50,15 @@ def cdc_message_key(spark: SparkSession, root: str) -> DataFrame:
 
 def cdc_insert_topic_field(spark: SparkSession, root: str) -> DataFrame:
     """Every change value tagged with its destination topic."""
-    return cdc.topic_route(cdc_change_scan(spark, root)).select("lsn", "op", "topic", F.col("topic").alias("src_topic"))
+    tagged = cdc.insert_topic_field(change_log(spark, root))
+    return tagged.select("value.source.lsn", "value.op", F.col("value.src_topic").alias("topic"), "value.src_topic")
 
 
 def cdc_field_to_header(spark: SparkSession, root: str) -> DataFrame:
     """The topic tag moved from the value into a header."""
-    routed = cdc.topic_route(cdc_change_scan(spark, root))
-    return routed.select("lsn", cdc.src_topic_header(F.col("topic")).alias("headers"), F.lit(False).alias("has_field"))
+    moved = cdc.field_to_header(cdc.insert_topic_field(change_log(spark, root)))
+    has_field = "src_topic" in moved.schema["value"].dataType.fieldNames()
+    return moved.select("value.source.lsn", "headers", F.lit(has_field).alias("has_field"))
 
 
 def cdc_unwrap(spark: SparkSession, root: str) -> DataFrame:

@@ -223,6 +223,24 @@ def feed_union(records: DataFrame, registry: dict[int, str]) -> DataFrame:
     )
 
 
+def split_by_topic(records: DataFrame, registry: dict[int, str], topics: tuple[str, ...] = (PRICE_TOPIC, VOLUME_TOPIC)) -> DataFrame:
+    """Ticks and rejects of ``topics`` in one pass, as
+    ``split_ticks_and_rejects`` returns them, classified by topic name:
+    headers are ignored, so ``tag`` is null."""
+    is_price = F.col("topic") == PRICE_TOPIC
+    rows = ingested(records.where(F.col("topic").isin(*topics)), registry)
+    measure = F.when(is_price, F.col("price").isNotNull()).otherwise(F.col("volume").isNotNull())
+    reason = F.when(F.col("decode_status") != avro.OK, F.col("decode_status")).when(~measure, F.lit(avro.BAD_BODY))
+    changed = {
+        "kind": F.when(is_price, F.lit("price")).otherwise(F.lit("volume")),
+        "price": F.when(is_price, F.col("price")),
+        "volume": F.when(~is_price, F.col("volume")),
+        "tag": F.lit(None).cast("string"),
+        "reason": reason,
+    }
+    return rows.withColumns(changed).select(*TICK_COLUMNS, "tag", "reason")
+
+
 def topic_ticks(records: DataFrame, registry: dict[int, str], topics: tuple[str, ...] = (PRICE_TOPIC, VOLUME_TOPIC)) -> DataFrame:
     """Ticks classified by topic name instead of header (headers ignored):
     records of the price topic are price ticks, of the volume topic volume

@@ -19,6 +19,7 @@ Outputs:
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +88,14 @@ def append_sink(
     return _trigger(w, trigger).start(os.path.join(out_root, name))
 
 
-def upsert_sink(df: DataFrame, out_root: str, name: str, trigger: dict | None = None) -> StreamingQuery:
+def upsert_sink(df: DataFrame, out_root: str, name: str, trigger: dict | None = None, kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Write the rows an ``update``-mode stream emits, each micro-batch to a
-    folder of its own, ``<out_root>/<name>/batch_id=<n>``.  A batch that is
-    run again after a restart replaces what it wrote before."""
+    folder of its own, ``<out_root>/<name>/batch_id=<n>``, or to the Kafka
+    topic ``name``.  A batch that is run again after a restart replaces what
+    it wrote before; a topic gets it again."""
+    if kafka_options is not None:
+        w = kafka_rows(df, name).writeStream.format("kafka").options(**kafka_options).outputMode("update")
+        return _trigger(w.option("checkpointLocation", _checkpoint(out_root, name)), trigger).start()
     path = os.path.join(out_root, name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -120,6 +125,28 @@ def _available_now(trigger: dict | None) -> bool:
     return not trigger or bool(trigger.get("availableNow"))
 
 
+def _kept_ticks(classified: DataFrame, out_root: str, trigger: dict | None) -> tuple[StreamingQuery, DataFrame]:
+    """Write classified records once, ticks and rejects side by side, and
+    stream the ticks from there.
+
+    The first stage appends to ``<out_root>/classified``, partitioned by
+    ``outcome`` (``tick`` or ``reject``).  With an ``availableNow`` trigger it
+    runs to completion before the ticks are read; with others the next stage
+    picks up each batch that the first commits."""
+    outcome = F.when(F.col("reason").isNull(), F.lit("tick")).otherwise(F.lit("reject"))
+    first = append_sink(classified.withColumn("outcome", outcome), out_root, "classified", trigger, partition_by=["outcome"])
+    if _available_now(trigger):
+        run_to_end([first])
+    written = classified.sparkSession.readStream.schema(classified.schema.add("outcome", "string")).parquet(os.path.join(out_root, "classified"))
+    return first, written.where(F.col("outcome") == "tick").select(*feeds.TICK_COLUMNS)
+
+
+def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
+    """Records that a job quarantined, with their reason."""
+    rows = spark.read.parquet(os.path.join(out_root, "classified"))
+    return rows.where(F.col("outcome") == "reject").select(*feeds.REJECT_COLUMNS)
+
+
 def start_quote_processor(
     records: DataFrame,
     registry: dict[int, str],
@@ -128,89 +155,73 @@ def start_quote_processor(
     kafka_options: dict[str, str] | None = None,
     decode_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Unified processor in two streaming stages, so every record is
-    decoded once:
-
-    1. ``classified``: decode and route both feed topics by header and
-       append ticks and quarantined rejects to ``<out_root>/classified``,
-       partitioned by ``outcome`` (``tick`` or ``reject``); records with
-       other tags are dropped;
-    2. ``quote``: stream the committed tick files, fold per key, append
-       every quote update with its JSON key and value to ``quote`` (a
-       folder, or the Kafka topic with ``kafka_options``).
-
-    With an ``availableNow`` trigger the first stage runs to completion
-    before the second starts; with other triggers both run side by side and
-    the second picks up each batch the first commits.
-    """
-    classified = feeds.split_ticks_and_rejects(_spread(records, decode_partitions), registry)
-    outcome = F.when(F.col("reason").isNull(), F.lit("tick")).otherwise(F.lit("reject"))
-    first = append_sink(classified.withColumn("outcome", outcome), out_root, "classified", trigger, partition_by=["outcome"])
-    if _available_now(trigger):
-        run_to_end([first])
-    spark = records.sparkSession
-    schema = classified.schema.add("outcome", "string")
-    ticks = (
-        spark.readStream.schema(schema)
-        .parquet(os.path.join(out_root, "classified"))
-        .where(F.col("outcome") == "tick")
-        .select(*feeds.TICK_COLUMNS)
-    )
+    """Unified processor: both feed topics, routed by header, are folded per
+    key, and every quote update is appended with its JSON key and value to
+    ``quote`` (a folder, or the Kafka topic with ``kafka_options``).  Records
+    with other tags are dropped; ``read_rejects`` returns the undecodable."""
+    first, ticks = _kept_ticks(feeds.split_ticks_and_rejects(_spread(records, decode_partitions), registry), out_root, trigger)
     updates = live.with_quote_json(live.consolidate(ticks)).select(*QUOTE_RECORD_COLUMNS)
     return [first, append_sink(updates, out_root, QUOTE_TOPIC, trigger, kafka_options=kafka_options)]
 
 
-def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
-    """Records the unified processor quarantined, with their reason."""
-    rows = spark.read.parquet(os.path.join(out_root, "classified"))
-    return rows.where(F.col("outcome") == "reject").select(*feeds.REJECT_COLUMNS)
-
-
 def start_split_processor(
     price_records: DataFrame | None,
     volume_records: DataFrame | None,
     registry: dict[int, str],
     out_root: str,
     trigger: dict | None = None,
-    name: str = QUOTE_TOPIC,
+    kafka_options: dict[str, str] | None = None,
     decode_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Split processor: a price stream and a volume stream classified by
-    topic (headers ignored) update one shared state per key.  Spark state
-    belongs to one operator, so the two streams are unioned in front of it.
-    Either stream may be omitted to run one half alone."""
-    parts = []
-    if price_records is not None:
-        parts.append(feeds.topic_ticks(_spread(price_records, decode_partitions), registry, (PRICE_TOPIC,)))
-    if volume_records is not None:
-        parts.append(feeds.topic_ticks(_spread(volume_records, decode_partitions), registry, (VOLUME_TOPIC,)))
-    ticks = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    topic (headers ignored) update one shared state per key and publish to
+    ``quote`` as the unified processor does.  Spark state belongs to one
+    operator, so the two streams are unioned in front of it.  Either stream
+    may be omitted to run one half alone."""
+    parts = [
+        feeds.split_by_topic(_spread(records, decode_partitions), registry, (topic,))
+        for records, topic in ((price_records, PRICE_TOPIC), (volume_records, VOLUME_TOPIC))
+        if records is not None
+    ]
+    first, ticks = _kept_ticks(reduce(DataFrame.unionByName, parts), out_root, trigger)
     updates = live.with_quote_json(live.consolidate(ticks)).select(*QUOTE_RECORD_COLUMNS)
-    return [append_sink(updates, out_root, name, trigger)]
+    return [first, append_sink(updates, out_root, QUOTE_TOPIC, trigger, kafka_options=kafka_options)]
 
 
-def start_join_processor(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, decode_partitions: int | None = None) -> list[StreamingQuery]:
+def start_join_processor(
+    records: DataFrame,
+    registry: dict[int, str],
+    out_root: str,
+    trigger: dict | None = None,
+    kafka_options: dict[str, str] | None = None,
+    decode_partitions: int | None = None,
+) -> list[StreamingQuery]:
     """Joined processor: feeds classified by topic, both summarized per key
     in one streaming aggregate, keys with both sides re-published to
-    ``quote_feed`` whenever either side changes."""
-    ticks = feeds.topic_ticks(_spread(records, decode_partitions), registry)
+    ``quote_feed`` (a folder, or the Kafka topic) whenever either changes."""
+    first, ticks = _kept_ticks(feeds.split_by_topic(_spread(records, decode_partitions), registry), out_root, trigger)
     quotes = live.with_quote_json(live.joined(ticks), local_time=True).withColumn("topic", F.lit(QUOTE_FEED_TOPIC))
-    return [upsert_sink(quotes, out_root, QUOTE_FEED_TOPIC, trigger)]
+    return [first, upsert_sink(quotes, out_root, QUOTE_FEED_TOPIC, trigger, kafka_options)]
+
+
+def _start_table(table, records, registry, out_root, trigger, name, decode_partitions) -> list[StreamingQuery]:
+    first, ticks = _kept_ticks(feeds.split_ticks_and_rejects(_spread(records, decode_partitions), registry), out_root, trigger)
+    return [first, upsert_sink(table(ticks), out_root, name, trigger)]
 
 
 def start_snapshot(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "quote_snapshot", decode_partitions: int | None = None) -> list[StreamingQuery]:
     """Live table of current quotes, upserted by key each micro-batch."""
-    return [upsert_sink(live.snapshot(feeds.feed_ticks(_spread(records, decode_partitions), registry)), out_root, name, trigger)]
+    return _start_table(live.snapshot, records, registry, out_root, trigger, name, decode_partitions)
 
 
 def start_feed_tables(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "feed_tables", decode_partitions: int | None = None) -> list[StreamingQuery]:
     """Price and volume summary tables kept up to date."""
-    return [upsert_sink(live.feed_tables(feeds.feed_ticks(_spread(records, decode_partitions), registry)), out_root, name, trigger)]
+    return _start_table(live.feed_tables, records, registry, out_root, trigger, name, decode_partitions)
 
 
 def start_join(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "quote_join", decode_partitions: int | None = None) -> list[StreamingQuery]:
     """The joined variant's quotes (routed by header), re-emitted on change."""
-    return [upsert_sink(live.joined(feeds.feed_ticks(_spread(records, decode_partitions), registry)), out_root, name, trigger)]
+    return _start_table(live.joined, records, registry, out_root, trigger, name, decode_partitions)
 
 
 def start_capture(changes: DataFrame, out_root: str, trigger: dict | None = None, schemas: tuple[str, ...] = ("stock",)) -> list[StreamingQuery]:
