@@ -1,5 +1,6 @@
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import GOLDEN_CHANGELOG, GOLDEN_JOIN, golden_ticks
@@ -31,7 +32,8 @@ def test_golden_changelog(spark):
     _check_changelog(_rows_by_seq(history.quote_changelog(golden_ticks(spark))))
 
 
-def test_changelog_independent_of_chunking(spark):
+def test_changelog_independent_of_chunking(spark, monkeypatch):
+    monkeypatch.setattr(history, "BUSY_TICKS", 2)
     # One-second chunks put most ticks in chunks of their own; the result
     # must not change.
     t = golden_ticks(spark)
@@ -122,7 +124,9 @@ def test_case_fold_and_dedup(spark):
     )
 
 
-def test_chunked_row_number_matches_plain_numbering(spark):
+@pytest.mark.parametrize("busy_ticks", [0, 100_000])
+def test_chunked_row_number_matches_plain_numbering(spark, monkeypatch, busy_ticks):
+    monkeypatch.setattr(history, "BUSY_TICKS", busy_ticks)
     import random
 
     from pyspark.sql import Window

@@ -1,6 +1,8 @@
 import os
 
 from helpers import golden_rows, TICK_SCHEMA
+from pyspark.sql import functions as F
+
 from tickloom.operators import history
 from tickloom.streaming import jobs, live
 
@@ -47,7 +49,7 @@ def test_snapshot_stream_equals_batch(spark, scratch):
     # Deliver the later half first: the live table still follows tick order.
     _stage(spark, rows[8:] + rows[:8], stage, 3)
     s = spark.readStream.schema(TICK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(stage)
-    jobs.run_to_end([jobs.upsert_sink(live.snapshot(s), out, "snap")])
+    jobs.run_to_end([jobs.upsert_sink(live.snapshot(s), out, "snap", ["market", "ticker", "trade_date"])])
     cols = ["market", "ticker", "trade_date", "spot", "open", "low", "high", "change", "volume", "ver"]
     got = jobs.read_upserts(spark, out, "snap", ["market", "ticker", "trade_date"]).select(*cols)
     want = quotes.quote_snapshot(spark.createDataFrame(rows, TICK_SCHEMA)).select(*cols)
@@ -71,3 +73,17 @@ def test_key_split_over_several_arrow_batches(spark, scratch):
     got = spark.read.parquet(os.path.join(out, "quote")).select(*COLS)
     want = history.quote_changelog(spark.createDataFrame(rows, TICK_SCHEMA)).select(*COLS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_readers_of_upserts_start_from_the_last_compaction(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 3)
+    for i in range(8):
+        spark.createDataFrame([("a", i), (f"only {i}", i)], "k string, v int").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        rows = spark.readStream.schema("k string, v int").parquet(f"{scratch}/in").groupBy("k").agg(F.max("v").alias("v"))
+        jobs.run_to_end([jobs.upsert_sink(rows, f"{scratch}/out", "t", ["k"])])
+    want = [("a", 7)] + [(f"only {i}", i) for i in range(8)]
+    found = jobs.read_upserts(spark, f"{scratch}/out", "t", ["k"])
+    assert sorted(map(tuple, found.collect())) == want
+    read = [f.split("/")[-2] for f in found.inputFiles()]
+    assert {"generation=5", "batch_id=6", "batch_id=7"} <= set(read) and "generation=2" not in read
+    assert sorted(map(tuple, jobs.read_upserts(spark, f"{scratch}/out", "t", ["k"], before=5).collect())) == want

@@ -13,7 +13,8 @@ Outputs:
 
 * append sinks write Parquet folders (one per topic) in ``append`` mode;
 * upsert sinks write every micro-batch's changed rows with its
-  ``batch_id``; ``read_upserts`` returns the latest row per key.
+  ``batch_id`` and compact them now and then; ``read_upserts`` returns the
+  latest row per key.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators import publish
 from tickloom.plans.cdc import capture_records
 from tickloom.schemas import KEY, PRICE_TOPIC, QUOTE_FEED_TOPIC, QUOTE_TOPIC, VOLUME_TOPIC
-from tickloom.sources import feeds
+from tickloom.sources import feeds, sinks
 from tickloom.streaming import live
 
 QUOTE_RECORD_COLUMNS = [
@@ -50,6 +51,10 @@ QUOTE_RECORD_COLUMNS = [
 ]
 
 
+#: Batches of an upsert sink between two compactions.
+COMPACT_EVERY = 20
+
+
 def _checkpoint(out_root: str, name: str) -> str:
     return os.path.join(out_root, "_checkpoints", name)
 
@@ -88,11 +93,17 @@ def append_sink(
     return _trigger(w, trigger).start(os.path.join(out_root, name))
 
 
-def upsert_sink(df: DataFrame, out_root: str, name: str, trigger: dict | None = None, kafka_options: dict[str, str] | None = None) -> StreamingQuery:
+def upsert_sink(
+    df: DataFrame, out_root: str, name: str, key: list[str], trigger: dict | None = None, kafka_options: dict[str, str] | None = None
+) -> StreamingQuery:
     """Write the rows an ``update``-mode stream emits, each micro-batch to a
     folder of its own, ``<out_root>/<name>/batch_id=<n>``, or to the Kafka
     topic ``name``.  A batch that is run again after a restart replaces what
-    it wrote before; a topic gets it again."""
+    it wrote before; a topic gets it again.
+
+    Every ``COMPACT_EVERY`` batches the latest row of each ``key`` is written
+    to a folder that readers start from, so that they never read more than
+    that many batches."""
     if kafka_options is not None:
         w = kafka_rows(df, name).writeStream.format("kafka").options(**kafka_options).outputMode("update")
         return _trigger(w.option("checkpointLocation", _checkpoint(out_root, name)), trigger).start()
@@ -100,14 +111,26 @@ def upsert_sink(df: DataFrame, out_root: str, name: str, trigger: dict | None =
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            rows = read_upserts(batch.sparkSession, out_root, name, key, before=batch_id)
+            rows.write.mode("overwrite").parquet(os.path.join(_compacted(out_root, name), f"generation={batch_id}"))
 
     w = df.writeStream.outputMode("update").option("checkpointLocation", _checkpoint(out_root, name)).foreachBatch(write_batch)
     return _trigger(w, trigger).start()
 
 
-def read_upserts(spark: SparkSession, out_root: str, name: str, key: list[str]) -> DataFrame:
-    """Latest row per key of an upsert sink (greatest batch id wins)."""
+def _compacted(out_root: str, name: str) -> str:
+    return os.path.join(out_root, f"{name}-compacted")
+
+
+def read_upserts(spark: SparkSession, out_root: str, name: str, key: list[str], before: int | None = None) -> DataFrame:
+    """Latest row per key of an upsert sink (greatest batch id wins): the last
+    compacted rows, of a batch ``before`` the given one, and what came after."""
     rows = spark.read.parquet(os.path.join(out_root, name))
+    done = [g for g in sinks.list_generations(spark, _compacted(out_root, name)) if before is None or g < before]
+    if done:
+        kept = spark.read.parquet(os.path.join(_compacted(out_root, name), f"generation={done[-1]}"))
+        rows = rows.where(F.col("batch_id") > done[-1]).unionByName(kept.withColumn("batch_id", F.lit(done[-1])))
     cols = [c for c in rows.columns if c != "batch_id"]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*[c for c in cols if c not in key]), F.col("batch_id")).alias("_r"))
     return latest.select(*key, "_r.*")
@@ -201,12 +224,12 @@ def start_join_processor(
     ``quote_feed`` (a folder, or the Kafka topic) whenever either changes."""
     first, ticks = _kept_ticks(feeds.split_by_topic(_spread(records, decode_partitions), registry), out_root, trigger)
     quotes = live.with_quote_json(live.joined(ticks), local_time=True).withColumn("topic", F.lit(QUOTE_FEED_TOPIC))
-    return [first, upsert_sink(quotes, out_root, QUOTE_FEED_TOPIC, trigger, kafka_options)]
+    return [first, upsert_sink(quotes, out_root, QUOTE_FEED_TOPIC, KEY, trigger, kafka_options)]
 
 
-def _start_table(table, records, registry, out_root, trigger, name, decode_partitions) -> list[StreamingQuery]:
+def _start_table(table, records, registry, out_root, trigger, name, decode_partitions, key=KEY) -> list[StreamingQuery]:
     first, ticks = _kept_ticks(feeds.split_ticks_and_rejects(_spread(records, decode_partitions), registry), out_root, trigger)
-    return [first, upsert_sink(table(ticks), out_root, name, trigger)]
+    return [first, upsert_sink(table(ticks), out_root, name, key, trigger)]
 
 
 def start_snapshot(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "quote_snapshot", decode_partitions: int | None = None) -> list[StreamingQuery]:
@@ -216,7 +239,7 @@ def start_snapshot(records: DataFrame, registry: dict[int, str], out_root: str,
 
 def start_feed_tables(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "feed_tables", decode_partitions: int | None = None) -> list[StreamingQuery]:
     """Price and volume summary tables kept up to date."""
-    return _start_table(live.feed_tables, records, registry, out_root, trigger, name, decode_partitions)
+    return _start_table(live.feed_tables, records, registry, out_root, trigger, name, decode_partitions, ["feed", *KEY])
 
 
 def start_join(records: DataFrame, registry: dict[int, str], out_root: str, trigger: dict | None = None, name: str = "quote_join", decode_partitions: int | None = None) -> list[StreamingQuery]:
