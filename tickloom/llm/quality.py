@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import boosting
 from tickloom.llm.byte_bpe import slices
-from tickloom.llm.staging import staged
+from tickloom.llm.staging import first_by_hash, staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -93,7 +93,7 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, training_rows: int = T
     grow the trees and one fifth calibrates the scores.  Null labels are left
     out."""
     known = statistics.join(labels.where(F.col("label").isNotNull()), "doc_id")
-    rows = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).select("statistics", "label").collect()
+    rows = first_by_hash(known, "doc_id", training_rows, known.count()).select("statistics", "label").collect()
     x = np.array([r["statistics"] for r in rows], dtype=np.float32).reshape(len(rows), N_STATISTICS)
     y = np.array([r["label"] for r in rows], dtype=np.float64)
     check = np.arange(len(y)) % 5 == 4

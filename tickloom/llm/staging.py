@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +42,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def first_by_hash(df: DataFrame, key: str, n: int, n_rows: int, seed: int = 0) -> DataFrame:
+    """``n`` rows of ``df``, which has ``n_rows``: those whose ``key`` has the
+    lowest hashes.
+
+    A plain limit gets up to ``n`` rows from every task.  Here only rows below
+    a hash that leaves slightly more than ``n`` in all leave their task; that
+    fewer than ``n`` are left is as good as impossible."""
+    place = F.xxhash64(F.lit(seed), F.col(key))
+    share = (n + 8 * n**0.5 + 16) / max(n_rows, 1)
+    few = df if share >= 1 else df.where(place < int((share - 0.5) * 2**64))
+    return few.orderBy(place, key).limit(n)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything was written to ``path``, in whatever store it lies."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

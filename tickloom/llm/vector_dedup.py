@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
-from tickloom.llm.staging import staged
+from tickloom.llm.staging import first_by_hash, staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -110,7 +110,7 @@ def _pivots(vectors: DataFrame, n_vectors: int) -> np.ndarray:
     """A sample of the vectors, none of them close to another: a crowd of
     near-equal vectors must not be cut up between pivots of its own."""
     n = min(PIVOTS, -(-n_vectors // SHARD) * 2)
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).select("vector").collect()
+    rows = first_by_hash(vectors, "vec_id", n, n_vectors).select("vector").collect()
     sample = np.frombuffer(b"".join(r["vector"] for r in rows), dtype=np.float64).reshape(len(rows), -1)
     kept: list[int] = []
     for i, vector in enumerate(sample):
@@ -182,10 +182,10 @@ def _searcher(cosine: float):
     return search
 
 
-def _recall(vectors: DataFrame, degrees: DataFrame, cosine: float) -> float:
+def _recall(vectors: DataFrame, n_vectors: int, degrees: DataFrame, cosine: float) -> float:
     """Share of the links of ``AUDITED`` vectors that ``degrees`` counts,
     against a comparison with all vectors."""
-    rows = vectors.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(AUDITED).collect()
+    rows = first_by_hash(vectors, "vec_id", AUDITED, n_vectors, seed=1).collect()
     ids = np.array([r["vec_id"] for r in rows])
     queries = np.frombuffer(b"".join(r["vector"] for r in rows), dtype=np.float64).reshape(len(rows), -1)
 
@@ -241,7 +241,8 @@ def near_equal_vectors(
     # Equal vectors are one from here on, represented by the smallest id.
     distinct = usable.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("value").alias("value"))
     vectors = staged(distinct.select("vec_id", "copies", "value").mapInArrow(unit, "vec_id bigint, copies bigint, vector binary"), "unit-vectors")
-    pivots = _pivots(vectors, vectors.count())
+    n_vectors = vectors.count()
+    pivots = _pivots(vectors, n_vectors)
     while True:
         dealt = staged(_dealt(vectors, pivots, overlap), "vector-shards")
         lists = dealt.groupBy("shard", "low", "high").applyInPandas(_lists, "vec_id bigint, neighbours array<bigint>")
@@ -251,7 +252,7 @@ def near_equal_vectors(
             "vector-links",
         )
         degrees = found.groupBy("vec_id").agg(F.sum("n_links").alias("links"))
-        recall = _recall(vectors, degrees, cosine)
+        recall = _recall(vectors, n_vectors, degrees, cosine)
         if recall >= LEAST_RECALL:
             break
         if overlap >= len(pivots):
