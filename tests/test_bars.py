@@ -3,10 +3,12 @@
 import datetime as dt
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from statistics import mean, stdev
 
+import pytest
 from helpers import TICK_SCHEMA
 
-from tickloom.operators.bars import daily_history, intraday_bars
+from tickloom.operators.bars import daily_history, daily_indicators, intraday_bars, market_breadth
 from tickloom.operators.quotes import quote_snapshot
 from tickloom.plans.feeds import ticks
 from tickloom.plans.quotes import read_daily_history, write_daily_history
@@ -91,3 +93,40 @@ def test_a_rerun_replaces_days(spark, scratch):
         write_daily_history(daily_history(quotes_of(spark, closes), names), scratch)
     found = sorted((r.ticker, r.trade_date.day, float(r.close)) for r in read_daily_history(spark, scratch).collect())
     assert found == [("X", 2, 1.0), ("X", 3, 2.5), ("X", 4, 3.0), ("Y", 3, 7.0)]
+
+
+def test_indicators_look_back_only(spark):
+    closes = [("X", day, f"{3 + day % 4}.00") for day in range(1, 8)] + [("Y", 2, "1.00")]
+    days = daily_history(quotes_of(spark, closes), spark.createDataFrame([], PROFILE))
+    rows = sorted(days.collect(), key=lambda r: (r.ticker, r.trade_date))
+    found = sorted(daily_indicators(days, 3).collect(), key=lambda r: (r.ticker, r.trade_date))
+    for i, r in enumerate(found):
+        window = [w for w in rows[max(0, i - 2) : i + 1] if w.ticker == r.ticker]
+        if len(window) < 3:
+            assert tuple(r)[5:] == (None,) * 5
+            continue
+        changes = [float(w.change) for w in window if w.change is not None]
+        assert (r.avg_close, r.volatility) == (pytest.approx(mean(float(w.close) for w in window)), pytest.approx(stdev(changes)))
+        assert (r.high, r.low, r.rel_volume) == (max(w.high for w in window), min(w.low for w in window), None)
+
+
+def test_market_breadth_of_the_feed(spark, data_dir):
+    feed = ticks(spark, f"{data_dir}/sf0.001", ("price",))
+    prices, bars = defaultdict(lambda: defaultdict(list)), {}
+    for r in sorted(feed.collect(), key=lambda r: (r.timestamp, r.topic, r.partition, r.offset)):
+        day = (r.market, r.trade_date)
+        prices[day][r.ticker].append(r.price)
+        at = r.timestamp.replace(tzinfo=UTC).timestamp() // 3600 * 3600
+        bars[(*day, at)] = {ticker: (p[0], p[-1], len(p)) for ticker, p in prices[day].items()}
+
+    def change(first, last, n):
+        if n == 1 or first == 0:
+            return 0.0 if n == 1 else None
+        return float(((last - first) / first).quantize(Decimal("0.01"), ROUND_HALF_UP) * 100)
+
+    found = {(r.market, r.trade_date, r.bar_start.replace(tzinfo=UTC).timestamp()): tuple(r)[3:] for r in market_breadth(feed, 3600).collect()}
+    assert found.keys() == bars.keys()
+    for key, state in bars.items():
+        known = [c for c in (change(*s) for s in state.values()) if c is not None]
+        counts = [sum((b > a, b < a, b == a)[i] for a, b, _ in state.values()) for i in range(3)]
+        assert found[key] == (*counts, pytest.approx(mean(known)) if known else None)

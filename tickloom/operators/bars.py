@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.change import change_pct_exact
+from tickloom.functions.change import change_pct_exact, change_pct_rounded
 from tickloom.operators.fold import record_order, summarize
 from tickloom.schemas import KEY
 
@@ -61,3 +61,45 @@ def daily_history(quotes: DataFrame, profiles: DataFrame) -> DataFrame:
     # Two prices are compared, so the rule for a single one does not apply.
     change = change_pct_exact(F.col("close"), F.col("prev_close"), F.lit(2))
     return days.join(company_names(profiles), ["market", "ticker"], "left").withColumn("change", change).select(*DAY_COLUMNS)
+
+
+def daily_indicators(days: DataFrame, n_days: int = 20) -> DataFrame:
+    """Rolling figures over an instrument's last ``n_days`` days of
+    ``daily_history``, null until there are that many: average close,
+    volatility (sample standard deviation of the changes), high, low, and the
+    day's volume relative to the average."""
+    window = Window.partitionBy("market", "ticker").orderBy("trade_date").rowsBetween(1 - n_days, Window.currentRow)
+    is_full = F.count("*").over(window) == n_days
+    mean = lambda column: F.avg(F.col(column).cast("double")).over(window)
+    figures = {
+        "avg_close": mean("close"),
+        "volatility": F.stddev_samp(F.col("change").cast("double")).over(window),
+        "high": F.max("high").over(window),
+        "low": F.min("low").over(window),
+        "rel_volume": F.try_divide(F.col("volume").cast("double"), mean("volume")),
+    }
+    return days.select(*KEY, "close", "change", *[F.when(is_full, figure).alias(name) for name, figure in figures.items()])
+
+
+def market_breadth(ticks: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
+    """Per market, day and period with a price tick, how many instruments
+    stand above (``up``), below (``down``) or at (``flat``) their first price,
+    and the mean of their changes.
+
+    An instrument counts from its first price on.  In each period only the
+    instruments with ticks are looked at: what they add to or take from the
+    counts is summed per market and then added up over the day."""
+    prices = ticks.where("kind = 'price'").withColumn("bar_start", bar_start(F.col("timestamp"), seconds))
+    bars = summarize(prices, record_order(), key=[*KEY, "bar_start"])
+    in_order = Window.partitionBy(*KEY).orderBy("bar_start")
+    first = F.first("open").over(in_order)
+    change = change_pct_rounded(F.col("spot"), first, F.sum("n_prices").over(in_order))
+    states = {"up": F.col("spot") > first, "down": F.col("spot") < first, "flat": F.col("spot") == first}
+    now = {name: state.cast("bigint") for name, state in states.items()} | {"total": F.coalesce(change, F.lit(0)), "known": change.isNotNull().cast("bigint")}
+    stand = bars.select(*KEY, "bar_start", *[value.alias(name) for name, value in now.items()])
+    moved = stand.select(*KEY, "bar_start", *[(F.col(c) - F.coalesce(F.lag(c).over(in_order), F.lit(0))).alias(c) for c in now])
+    market = ["market", "trade_date"]
+    sums = moved.groupBy(*market, "bar_start").agg(*[F.sum(c).alias(c) for c in now])
+    so_far = lambda c: F.sum(c).over(Window.partitionBy(*market).orderBy("bar_start"))
+    mean = F.try_divide(so_far("total").cast("double"), so_far("known"))
+    return sums.select(*market, "bar_start", *[so_far(c).alias(c) for c in states], mean.alias("mean_change"))

@@ -184,3 +184,15 @@ def daily_close_job(spark: SparkSession, root: str) -> DataFrame:
     out_root = new_folder(spark, "daily-history")
     write_daily_history(bars.daily_history(quote_snapshot(spark, root), table(spark, root, "company_profile")), out_root)
     return read_daily_history(spark, out_root)
+
+
+def daily_indicator_job(spark: SparkSession, root: str, n_days: int = 20) -> DataFrame:
+    """Rolling average, volatility, high, low and relative volume of every
+    instrument's daily history, for screens and backtests."""
+    return bars.daily_indicators(bars.daily_history(quote_snapshot(spark, root), table(spark, root, "company_profile")), n_days)
+
+
+def market_breadth_job(spark: SparkSession, root: str, seconds: int = bars.FIVE_MINUTES) -> DataFrame:
+    """How many instruments of a market stand above or below their opening
+    price, every five minutes."""
+    return bars.market_breadth(ticks(spark, root, ("price",)), seconds)
