@@ -102,9 +102,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     return digests.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
-def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
+def document_token_counts(
+    spark: SparkSession, root: str, tokenizer_dir: str | None = None, limit: int = 1024, cache_path: str | None = None
+) -> DataFrame:
     """Token count of every document and whether it exceeds a context of
-    ``limit`` tokens, with a cache of its own for this run."""
+    ``limit`` tokens.  Runs that name the same ``cache_path`` encode only texts
+    that none of them has seen; without one the run has a cache of its own."""
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return count_tokens(docs, tokenizer_path, new_path(spark, "token-cache")).withColumn("over_limit", F.col("n_tokens") > limit)
+    return count_tokens(docs, tokenizer_path, cache_path or new_path(spark, "token-cache")).withColumn("over_limit", F.col("n_tokens") > limit)
