@@ -59,7 +59,7 @@ RECORDS = st.lists(
         st.sampled_from(["whole", "cut", "longer", "other id", "bad magic", "null"]),
     ),
     max_size=12,
-)
+)
 
 
 @settings(max_examples=300, deadline=None)
