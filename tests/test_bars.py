@@ -1,6 +1,7 @@
 """Bars and daily history against plain folds."""
 
 import datetime as dt
+import random
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import mean, stdev
@@ -8,7 +9,8 @@ from statistics import mean, stdev
 import pytest
 from helpers import TICK_SCHEMA
 
-from tickloom.operators.bars import daily_history, daily_indicators, intraday_bars, market_breadth
+from tickloom.operators import history
+from tickloom.operators.bars import daily_history, daily_indicators, daily_vwap, intraday_bars, market_breadth
 from tickloom.operators.quotes import quote_snapshot
 from tickloom.plans.feeds import ticks
 from tickloom.plans.quotes import read_daily_history, write_daily_history
@@ -130,3 +132,38 @@ def test_market_breadth_of_the_feed(spark, data_dir):
         known = [c for c in (change(*s) for s in state.values()) if c is not None]
         counts = [sum((b > a, b < a, b == a)[i] for a, b, _ in state.values()) for i in range(3)]
         assert found[key] == (*counts, pytest.approx(mean(known)) if known else None)
+
+
+def plain_vwap(rows):
+    days = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.timestamp, r.topic, r.partition, r.offset)):
+        days[r.market, r.ticker, r.trade_date].append(r)
+    found = {}
+    for key, day in days.items():
+        prices = [r.price for r in day if r.kind == "price"]
+        totals = [max(r.volume, 0) for r in day if r.kind == "volume"]
+        if not prices or not totals:
+            continue
+        price, before, money, seen = prices[0], Decimal(0), Decimal(0), 0
+        for r in day:
+            if r.kind == "price":
+                price = r.price
+                continue
+            total = min(totals[seen:])
+            money, before, seen = money + (total - before) * price, total, seen + 1
+        found[key] = (pytest.approx(float(money / before)) if before else None, before)
+    return found
+
+
+@pytest.mark.parametrize("busy_ticks", [100_000, 3])
+def test_vwap(spark, data_dir, monkeypatch, busy_ticks):
+    monkeypatch.setattr(history, "BUSY_TICKS", busy_ticks)
+    # Made-up days: totals that fall, negative ones, repeats and ties in time.
+    draw, rows = random.Random(busy_ticks), []
+    for offset in range(400):
+        kind, at = draw.choice(["price", "volume"]), dt.datetime(2026, 3, 2, 9, 30) + dt.timedelta(seconds=draw.randrange(40) / 2)
+        value = Decimal(draw.randint(-20, 300) if kind == "volume" else draw.randint(0, 90)) / 4
+        rows += [("t", 0, offset, at, "M", f"X{draw.randrange(25)}", dt.date(2026, 3, 2), kind, value if kind == "price" else None, value if kind == "volume" else None, None)] * draw.choice([1, 1, 2])
+    for ticks_ in (spark.createDataFrame(rows, TICK_SCHEMA), ticks(spark, f"{data_dir}/sf0.001")):
+        found = {tuple(r)[:3]: (r.vwap, r.volume) for r in daily_vwap(ticks_).collect()}
+        assert found == plain_vwap(ticks_.collect()) and found

@@ -2,8 +2,13 @@ import os
 import datetime as dt
 from decimal import Decimal
 
-from tickloom.operators import audit, edits
+import pytest
+from helpers import TICK_SCHEMA
+
+from tickloom.operators import audit, edits, history
 from tickloom.plans import maintenance
+from tickloom.plans.feeds import ticks
+from tickloom.plans.tables import table
 
 FEED = "id string, market string, ticker string, trade_date date, {m} decimal({p},2), ver int, created timestamp_ntz, lastupd timestamp_ntz"
 EDITS = "edit_id bigint, target string, market string, ticker string, trade_date date, value decimal(15,2), edited_at timestamp_ntz"
@@ -91,3 +96,32 @@ def test_merge_ignores_an_incomplete_generation(spark, scratch):
     assert g2.endswith("generation=2")
     applied = sorted(r.edit_id for r in spark.read.parquet(g2 + "/changes").collect())
     assert applied == [6, 7, 8]
+
+
+def test_deviation(spark):
+    cases = [("3.00", "2.00", "50.00"), ("1.99", "2.00", "-0.50"), ("200.01", "200.00", "0.01"), ("199.99", "200.00", "-0.01"), ("1.00", "0.00", None), (None, "1.00", None), ("9999999999999.99", "0.01", "99999999999999800.00"), ("-1.00", "-2.00", "-50.00")]
+    amount = lambda text: None if text is None else Decimal(text)
+    rows = spark.createDataFrame([(i, amount(a), amount(b)) for i, (a, b, _) in enumerate(cases)], "i int, a decimal(15,2), b decimal(15,2)")
+    found = {r["i"]: r["d"] for r in rows.select("i", edits.deviation_pct(rows["a"], rows["b"]).alias("d")).collect()}
+    assert found == {i: amount(want) for i, (_, _, want) in enumerate(cases)}
+
+
+@pytest.mark.parametrize("busy_ticks", [100_000, 2])
+def test_edits_stand_beside_the_price_of_their_moment(spark, data_dir, monkeypatch, busy_ticks):
+    monkeypatch.setattr(history, "BUSY_TICKS", busy_ticks)
+    batch = _tables(spark)[2]
+    made = [("t", 0, i, _t(at), "NASDAQ", "ZXQ", D, kind, Decimal(v) if kind == "price" else None, Decimal(v) if kind == "volume" else None, None)
+            for i, (at, kind, v) in enumerate([(0, "price", 8), (1, "price", 10), (1, "volume", 5), (2, "price", 20), (9, "price", 1)])]
+    found = {r.edit_id: (r.market, r.live_value, r.deviation) for r in edits.edit_review(batch, spark.createDataFrame(made * 2, TICK_SCHEMA), D).collect()}
+    assert found[1] == ("NASDAQ", 20, -45) and found[2] == ("NASDAQ", 10, 20) and found[3] == ("NASDAQ", 20, None)
+    assert found[8][1:] == found[6][1:] == (None, None) and len(found) == 8
+
+    root = f"{data_dir}/sf0.001"
+    last = {}
+    norm = edits.normalized_edits(table(spark, root, "feed_edits"), maintenance.DEFAULT_LOAD_DATE).collect()
+    feed = sorted(ticks(spark, root).collect(), key=lambda t: (t.timestamp, t.topic, t.partition, t.offset))
+    for e in norm:
+        seen = [t for t in feed if (t.kind, t.market, t.ticker, t.trade_date) == (e.target, e.market, e.ticker, e.trade_date) and t.timestamp <= e.edited_at]
+        last[e.edit_id] = (seen[-1].price if e.target == "price" else seen[-1].volume, seen[-1].timestamp) if seen else (None, None)
+    found = {r.edit_id: (r.live_value, r.live_time) for r in maintenance.edit_review_job(spark, root).collect()}
+    assert found == last and any(v[0] for v in last.values())

@@ -8,15 +8,16 @@ import pytest
 from helpers import avro_bytes, avro_str, zigzag
 from pyspark.sql import functions as F
 
-from tickloom.operators.gaps import missing_changes
+from tickloom.operators import quotes
+from tickloom.operators.gaps import missing_changes, quote_repairs
 from tickloom.operators.publish import topic_records
 from tickloom.plans import replica
-from tickloom.plans.cdc import change_log
-from tickloom.plans.tables import registry, table
+from tickloom.plans.cdc import change_log, change_ticks, log_order
+from tickloom.plans.tables import registry, table, table_path
 from tickloom.schemas import CHANGE_ENVELOPE
 from tickloom.sources.avro_write import encode_batch, field_plan, topic_writers
 from tickloom.sources.changes import ROW_COLUMNS, decoded_row
-from tickloom.sources.feeds import avro_ingest
+from tickloom.sources.feeds import avro_ingest, read_records
 from tickloom.streaming import jobs
 
 SCHEMA = {
@@ -123,3 +124,30 @@ def test_kafka_gets_headers_and_each_rows_topic(spark, writers):
     rows = jobs.kafka_rows(topic_records(spark.createDataFrame([change(), change(table="volume_feed")], CHANGE_ENVELOPE), writers), None)
     assert rows.columns == ["key", "value", "topic", "headers"]
     assert sorted((r["topic"], bytes(r["headers"][0]["value"]).decode()) for r in rows.collect()) == [(t, t) for t in ("postgres_stock_price_feed", "postgres_stock_volume_feed")]
+
+
+def test_quotes_are_repaired_once(spark, root):
+    repairs = replica.quote_topic_repair_job(spark, root).cache()
+    published = read_records(spark, table_path(root, "live_quotes"))
+    changes = spark.read.schema(CHANGE_ENVELOPE).parquet(table_path(root, "live_changes")).distinct()
+    expected = quotes.quote_snapshot(change_ticks(changes).dropna(subset=["market", "ticker", "trade_date"]), log_order()).cache()
+    last = {}
+    for r in published.where("topic = 'quote'").orderBy("offset", "partition").collect():
+        last[bytes(r.key).decode()] = r.value and json.loads(r.value)
+    wrong = {}
+    for r in expected.collect():
+        sent = last.get(f'{{"market":"{r.market}","ticker":"{r.ticker}","tradeDate":"{r.trade_date}"}}')
+        want = [r.spot, r.open, r.low, r.high, r.change, r.volume and r.volume * 100]
+        if sent is None:
+            wrong[r.market, r.ticker, r.trade_date] = "missing"
+        elif [None if v is None else float(v) for v in want] != [sent.get(c) for c in ("spot", "open", "low", "high", "change", "volume")]:
+            wrong[r.market, r.ticker, r.trade_date] = "stale"
+    assert {(r.market, r.ticker, r.trade_date): r.reason for r in repairs.collect()} == wrong != {}
+    unpublished = quote_repairs(expected, published.limit(0))
+    assert unpublished.where("reason = 'missing'").count() == unpublished.count() == expected.count()
+
+    again = repairs.select(
+        F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), F.lit("quote").alias("topic"), F.lit(0).alias("partition"), F.lit(10**12).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), F.array().cast(published.schema["headers"].dataType).alias("headers"),
+    )
+    assert quote_repairs(expected, published.unionByName(again)).count() == 0

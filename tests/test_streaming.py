@@ -1,4 +1,6 @@
+import datetime as dt
 import os
+from decimal import Decimal
 
 from helpers import golden_rows, TICK_SCHEMA
 from pyspark.sql import functions as F
@@ -87,3 +89,22 @@ def test_readers_of_upserts_start_from_the_last_compaction(spark, scratch, monke
     read = [f.split("/")[-2] for f in found.inputFiles()]
     assert {"generation=5", "batch_id=6", "batch_id=7"} <= set(read) and "generation=2" not in read
     assert sorted(map(tuple, jobs.read_upserts(spark, f"{scratch}/out", "t", ["k"], before=5).collect())) == want
+
+
+def test_each_move_of_a_price_alerts_once(spark, scratch):
+    # Made-up prices in percent of the open, with volumes between them.
+    moves = [100, 104, 105, 107, None, 106, 101, 106, 94, 93, None, 100, 95]
+    first = golden_rows()[0]
+    rows = [
+        (("p" if m else "v"), 0, i, first[3] + dt.timedelta(seconds=i), "M", "X", first[6], "price" if m else "volume", m and Decimal(m), None if m else Decimal(1), None)
+        for i, m in enumerate(moves)
+    ]
+    for parts in (1, 5):
+        stage, out = os.path.join(scratch, f"in{parts}"), os.path.join(scratch, f"out{parts}")
+        for half in (rows[:6], rows[6:]):
+            _stage(spark, half, stage, parts)
+            s = spark.readStream.schema(TICK_SCHEMA).option("maxFilesPerTrigger", 1).parquet(stage)
+            jobs.run_to_end([jobs.append_sink(live.price_alerts(s), out, "alerts")])
+        found = spark.read.parquet(os.path.join(out, "alerts")).orderBy("ver").collect()
+        assert [(r.ver, r.direction, int(r.spot)) for r in found] == [(3, "up", 105), (8, "up", 106), (9, "down", 94), (13, "down", 95)]
+        assert [r.timestamp for r in found] == [rows[r.ver - 1][3].replace(tzinfo=None) for r in found]

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.change import change_pct_exact, change_pct_rounded
 from tickloom.operators.fold import record_order, summarize
-from tickloom.schemas import KEY
+from tickloom.operators.history import in_chunks, running_state, time_chunk
+from tickloom.operators.joins import join_on_keys
+from tickloom.operators.quotes import price_open
+from tickloom.schemas import KEY, VOLUME_TYPE
 
 FIVE_MINUTES = 300
 BAR_COLUMNS = [*KEY, "bar_start", "open", "high", "low", "close", "traded", "ticks"]
@@ -38,6 +41,57 @@ def intraday_bars(ticks: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     return bars.select(*KEY, "bar_start", "open", "high", "low", F.col("spot").alias("close"), traded.alias("traded"), F.col("ver").alias("ticks"))
 
 
+def traded_volumes(volumes: DataFrame) -> DataFrame:
+    """Volume ticks with ``traded``, what was traded since the tick before,
+    and ``total``, the day's total up to then.
+
+    A smaller total later on corrects all earlier ones, so the total at a tick
+    is the least from there to the end of the day; negative ones count as 0.
+    Nothing traded is therefore ever negative, and a repeated tick adds 0.
+
+    The busiest instrument-days are cut into ranges of time, each of which
+    needs two figures of the others: the last total before it and the least
+    after it."""
+    part = [*KEY, "_chunk"]
+    t = in_chunks(volumes.withColumn("own", F.greatest("volume", F.lit(0).cast(VOLUME_TYPE))), KEY, time_chunk())
+    backwards = Window.partitionBy(*part).orderBy(*[c.desc() for c in record_order().columns])
+    up_to_here = (Window.unboundedPreceding, Window.currentRow)
+    local = t.withColumn("total", F.min("own").over(backwards.rowsBetween(*up_to_here))).withColumn("previous", F.lead("total").over(backwards))
+
+    ranges = summarize(t.where("_chunk is not null"), record_order(), key=part, maxima={"below": -F.col("own")})
+    from_last = Window.partitionBy(*KEY).orderBy(F.desc("_chunk"))
+    least = F.min(-F.col("below"))
+    around = ranges.select(
+        *part,
+        least.over(from_last.rowsBetween(Window.unboundedPreceding, -1)).alias("later"),
+        F.lead(F.greatest("volume", F.lit(0).cast(VOLUME_TYPE))).over(from_last).alias("last_before"),
+        least.over(from_last.rowsBetween(*up_to_here)).alias("from_here"),
+    )
+    before = F.when(F.col("previous").isNotNull(), F.least("previous", "later")).when(F.col("last_before").isNotNull(), F.least("last_before", "from_here"))
+    placed = join_on_keys(local, around, part, "left").withColumn("total", F.least("total", "later"))
+    traded = (F.col("total") - F.coalesce(before, F.lit(0).cast(VOLUME_TYPE))).cast(VOLUME_TYPE)
+    return placed.select(*volumes.columns, "total", traded.alias("traded"))
+
+
+def daily_vwap(ticks: DataFrame) -> DataFrame:
+    """Volume-weighted average price and traded volume of every
+    instrument-day with both a price and a volume.
+
+    What was traded up to a volume tick counts at the latest price before it,
+    or at the first price if none came before.  Without any trade the average
+    is null."""
+    volumes = traded_volumes(running_state(ticks).where("kind = 'volume'"))
+    days = volumes.groupBy(*KEY).agg(
+        F.sum(F.col("traded") * F.col("s_spot")).alias("money"),
+        F.sum(F.when(F.col("s_spot").isNull(), F.col("traded"))).alias("unpriced"),
+        F.max("total").alias("volume"),
+    )
+    both = join_on_keys(days, price_open(ticks), KEY)
+    money = F.coalesce("money", F.lit(0)) + F.coalesce(F.col("unpriced") * F.col("open"), F.lit(0))
+    vwap = F.try_divide(money.cast("double"), F.col("volume").cast("double"))
+    return both.select(*KEY, vwap.alias("vwap"), F.col("volume").cast(VOLUME_TYPE).alias("volume"))
+
+
 def company_names(profiles: DataFrame) -> DataFrame:
     """``market, ticker, company_name`` of the latest version of each profile."""
     latest = F.max_by(F.struct("company_name"), F.struct("ver", "lastupd"))

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.bytes import ntz_micros
 from tickloom.operators.fold import pack_seq
-from tickloom.operators.history import chunked_row_number
+from tickloom.operators.history import carried, chunked_row_number
 from tickloom.schemas import KEY, PRICE_TYPE, VOLUME_TYPE
 
 DEFAULT_MARKET = "NASDAQ"
@@ -126,3 +126,35 @@ def applied_changes(valid: DataFrame, rows: DataFrame) -> DataFrame:
         (F.coalesce(F.col("base_ver"), F.lit(0)) + F.col("_k")).try_cast("int").alias("ver"),
         F.col("edited_at").alias("lastupd"),
     )
+
+
+def deviation_pct(value: Column, from_value: Column) -> Column:
+    """How far ``value`` lies from another amount, in percent of that amount
+    with two decimals, halves away from zero; null if it is 0."""
+    # Whole hundredths of any two amounts divide at scale 16, where only an
+    # exact tie looks like one.
+    difference = ((value - from_value) * 1_000_000).cast("decimal(20,0)")
+    hundredths = F.round(F.try_divide(difference, (from_value * 100).cast("decimal(15,0)")), 0)
+    return (hundredths.cast("decimal(22,0)") / 100).cast("decimal(22,2)")
+
+
+def edit_review(edits: DataFrame, ticks: DataFrame, load_date: dt.date) -> DataFrame:
+    """Every edit, valid or not, beside the last price or volume of its
+    instrument-day when it was made (``live_value, live_time``), and its
+    ``deviation`` from that in percent.
+
+    Edits take their place among the ticks in time, after ticks of the same
+    moment.  Only ticks of edited instrument-days are looked at."""
+    key = ["target", *KEY]
+    asked = normalized_edits(edits, load_date).select(*key, ntz_micros(F.col("edited_at")).alias("at"), F.struct("edit_id", "value", "edited_at").alias("edit"))
+    value = F.coalesce(F.col("price").cast(VOLUME_TYPE), F.col("volume"))
+    live = ticks.select(
+        F.col("kind").alias("target"), *KEY, F.unix_micros("timestamp").alias("at"), "topic", "partition", "offset", F.struct(value.alias("value"), "timestamp").alias("live")
+    ).join(asked.select(*key).distinct(), key, "left_semi")
+    order = [F.col("at"), F.col("edit").isNotNull(), F.col("topic"), F.col("partition"), F.col("offset")]
+    second = F.floor(F.col("at") / F.lit(1_000_000)).cast("bigint")
+    found = carried(live.unionByName(asked, allowMissingColumns=True), key, order, second, F.col("live"), "last").where("edit is not null")
+    return found.select(
+        "edit.edit_id", *key, "edit.value", "edit.edited_at", F.col("last.value").alias("live_value"), F.col("last.timestamp").alias("live_time"),
+        deviation_pct(F.col("edit.value"), F.col("last.value")).alias("deviation"),
+    )

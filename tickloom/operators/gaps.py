@@ -1,12 +1,16 @@
-"""Committed changes that never reached their topic."""
+"""What never reached a topic, or reached it wrong: changes and quotes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.formats import instant_text, quote_key_json, quote_value_json
 from tickloom.operators.cdc import FEED_TABLES
+from tickloom.operators.monitor import COMPARED
+from tickloom.schemas import KEY, QUOTE_TOPIC, RAW_VOLUME_TYPE
 from tickloom.sources.feeds import avro_ingest
+from tickloom.sources.published import parse_quote_value
 
 
 def missing_changes(changes: DataFrame, records: DataFrame, registry: dict[int, str], schemas: tuple[str, ...] = ("stock",)) -> DataFrame:
@@ -31,3 +35,24 @@ def missing_changes(changes: DataFrame, records: DataFrame, registry: dict[int,
     missing = wanted.select(*name, F.struct(*changes.columns).alias("change")).join(arrived, ["topic", "id", "ver"], "left_anti")
     last = F.max_by("change", F.coalesce("change.source.lsn", F.lit(-(2**63))))
     return missing.groupBy("topic", "id", "ver").agg(last.alias("change")).select("change.*")
+
+
+def quote_repairs(quotes: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``quotes`` whose last published record is ``missing`` (or a
+    tombstone) or ``stale`` (another value in any of ``COMPARED``), with the
+    ``key`` and ``value`` to publish.  Published volumes are in hundredths.
+    Records of other keys are left alone."""
+    expected = quotes.withColumn("key", quote_key_json(F.col("market"), F.col("ticker"), F.col("trade_date")))
+    last = F.max_by(F.struct("value"), F.struct("offset", "partition"))
+    published = records.where(F.col("topic") == QUOTE_TOPIC).groupBy(F.col("key").cast("string").alias("key")).agg(last["value"].alias("json"))
+    read = published.select("key", F.col("json").isNotNull().alias("is_there"), F.struct(*parse_quote_value(F.col("json"))).alias("published"))
+    both = expected.join(read, "key", "left")
+    raw_volume = (F.col("volume") * 100).cast(RAW_VOLUME_TYPE)
+    sent = {c: F.col(c) for c in quotes.columns} | {"volume": raw_volume}
+    same = F.lit(True)
+    for name in COMPARED:
+        same = same & sent[name].eqNullSafe(F.col("published")[name])
+    reason = F.when(~F.coalesce("is_there", F.lit(False)), F.lit("missing")).when(~same, F.lit("stale"))
+    value = quote_value_json(sent, instant_text(F.current_timestamp()))
+    shown = ["spot", "open", "low", "high", "change", "volume", "ver", "key"]
+    return both.select(*KEY, reason.alias("reason"), *shown, value.alias("value")).where("reason is not null")

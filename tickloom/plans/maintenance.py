@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import audit, edits
-from tickloom.plans.tables import new_folder, table
+from tickloom.plans.feeds import ticks
+from tickloom.plans.tables import materialize, new_folder, table
 from tickloom.sources import sinks
 
 DEFAULT_LOAD_DATE = dt.date(2026, 5, 29)
@@ -92,6 +93,12 @@ def run_edit_merge(
     return gen
 
 
+def edit_review_job(spark: SparkSession, root: str, load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
+    """Manual corrections beside the live price or volume of their moment, so
+    that typing errors stand out before they are applied."""
+    return edits.edit_review(table(spark, root, "feed_edits"), materialize(ticks(spark, root)), load_date)
+
+
 def feed_constraint_check(spark: SparkSession, root: str) -> DataFrame:
     """Constraint violations in the price and volume table extracts."""
     return audit.feed_constraint_check(table(spark, root, "price_feed"), "price_feed").unionByName(

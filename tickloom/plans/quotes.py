@@ -196,3 +196,9 @@ def market_breadth_job(spark: SparkSession, root: str, seconds: int = bars.FIVE_
     """How many instruments of a market stand above or below their opening
     price, every five minutes."""
     return bars.market_breadth(ticks(spark, root, ("price",)), seconds)
+
+
+def daily_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Volume-weighted average price per instrument-day, the usual benchmark
+    for trades."""
+    return bars.daily_vwap(materialize(ticks(spark, root)))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.formats import instant_text, quote_key_json
 from tickloom.operators import publish
 from tickloom.plans.cdc import capture_records
 from tickloom.schemas import KEY, PRICE_TOPIC, QUOTE_FEED_TOPIC, QUOTE_TOPIC, VOLUME_TOPIC
@@ -247,6 +248,29 @@ def start_join(records: DataFrame, registry: dict[int, str], out_root: str, trig
     return _start_table(live.joined, records, registry, out_root, trigger, name, decode_partitions)
 
 
+ALERT_TOPIC = "price_alert"
+ALERT_COLUMNS = ["topic", "partition", "offset", "timestamp", *KEY, "ver", "direction", "open", "spot", "change"]
+
+
+def start_price_alerts(
+    records: DataFrame,
+    registry: dict[int, str],
+    out_root: str,
+    limit: int = 5,
+    trigger: dict | None = None,
+    kafka_options: dict[str, str] | None = None,
+    decode_partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """Alert once for each move of a price ``limit`` percent away from its
+    open, appended to ``price_alert`` (a folder, or the Kafka topic) with the
+    instrument-day as JSON key and the alert as JSON value."""
+    first, ticks = _kept_ticks(feeds.split_ticks_and_rejects(_spread(records, decode_partitions), registry), out_root, trigger)
+    key = quote_key_json(F.col("market"), F.col("ticker"), F.col("trade_date"))
+    value = F.to_json(F.struct("direction", "open", "spot", "change", "ver", instant_text(F.col("timestamp")).alias("time")))
+    alerts = live.price_alerts(ticks, limit).select(*ALERT_COLUMNS, key.alias("key"), value.alias("value"))
+    return [first, append_sink(alerts, out_root, ALERT_TOPIC, trigger, kafka_options=kafka_options)]
+
+
 def start_capture(changes: DataFrame, out_root: str, trigger: dict | None = None, schemas: tuple[str, ...] = ("stock",)) -> list[StreamingQuery]:
     """Capture job: change envelopes to keyed, tagged, unwrapped records,
     written to one folder per topic (``<out_root>/records/topic=<name>``),

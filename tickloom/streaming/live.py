@@ -46,7 +46,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # missing values are NaN in Python and null in Spark.
 FOLD_OUTPUT = (
     "topic string, partition int, offset bigint, market string, ticker string, trade_date date, "
-    "open_c double, low_c double, high_c double, spot_c double, np bigint, volume_c double, nv bigint, ver bigint"
+    "open_c double, low_c double, high_c double, spot_c double, np bigint, volume_c double, nv bigint, ver bigint, "
+    "ts_us bigint, last_spot_c double, last_np bigint"
 )
 
 FOLD_STATE = "open_c bigint, low_c bigint, high_c bigint, spot_c bigint, np bigint, volume_c bigint, nv bigint, ver bigint"
@@ -99,7 +100,8 @@ def fold_ticks(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
         open_run = np.where(np_run > 0, first, np.nan)
     low = np.fmin.accumulate(_seeded(prev["low_c"], p))[1:]
     high = np.fmax.accumulate(_seeded(prev["high_c"], p))[1:]
-    spot = _ffill(_seeded(prev["spot_c"], p))[1:]
+    spots = _ffill(_seeded(prev["spot_c"], p))
+    spot = spots[1:]
     vol = _ffill(_seeded(prev["volume_c"], v))[1:]
     nv_run = (prev["nv"] or 0) + np.cumsum(~np.isnan(v))
     ver = (prev["ver"] or 0) + np.arange(1, n + 1, dtype="int64")
@@ -131,6 +133,9 @@ def fold_ticks(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
             "volume_c": vol,
             "nv": nv_run.astype("int64"),
             "ver": ver,
+            "ts_us": pdf["ts_us"].to_numpy()[order],
+            "last_spot_c": spots[:-1],
+            "last_np": (np_run - is_p).astype("int64"),
         }
     )
 
@@ -139,12 +144,9 @@ def _cents_to_decimal(c: str, t) -> F.Column:
     return (F.col(c).cast("decimal(20,0)") / F.lit(100)).cast(t)
 
 
-def consolidate(ticks: DataFrame, clock=None) -> DataFrame:
-    """Per-tick quotes of a tick stream (the unified processor).
-
-    ``ticks`` has the columns of ``tickloom.sources.feeds.TICK_COLUMNS``.
-    Output: topic, partition, offset and the quote after that tick.
-    """
+def _folded(ticks: DataFrame) -> DataFrame:
+    """The state of a key after each of its ticks, in cents, and the spot and
+    number of prices before it (``FOLD_OUTPUT``)."""
     prepared = ticks.select(
         "topic",
         "partition",
@@ -154,9 +156,18 @@ def consolidate(ticks: DataFrame, clock=None) -> DataFrame:
         F.when(F.col("kind") == "price", to_cents(F.col("price"))).alias("price_c"),
         F.when(F.col("kind") == "volume", to_cents(F.col("volume"))).alias("volume_c"),
     )
-    folded = prepared.groupBy(*KEY).applyInPandasWithState(
+    return prepared.groupBy(*KEY).applyInPandasWithState(
         fold_ticks, FOLD_OUTPUT, FOLD_STATE, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def consolidate(ticks: DataFrame, clock=None) -> DataFrame:
+    """Per-tick quotes of a tick stream (the unified processor).
+
+    ``ticks`` has the columns of ``tickloom.sources.feeds.TICK_COLUMNS``.
+    Output: topic, partition, offset and the quote after that tick.
+    """
+    folded = _folded(ticks)
     spot = _cents_to_decimal("spot_c", PRICE_TYPE)
     open_ = _cents_to_decimal("open_c", PRICE_TYPE)
     return folded.select(
@@ -176,6 +187,32 @@ def consolidate(ticks: DataFrame, clock=None) -> DataFrame:
     )
 
 
+def price_alerts(ticks: DataFrame, limit: int = 5) -> DataFrame:
+    """The ticks of a stream that move an instrument's price ``limit`` percent
+    or more ``up`` or ``down`` from its open, one for each move: the next
+    alert comes after the price was back within the limit, or beyond it on the
+    other side.
+
+    A tick's direction follows from the key's state, so the state before the
+    tick tells whether the direction is new."""
+    spot, open_, last = (_cents_to_decimal(c, PRICE_TYPE) for c in ("spot_c", "open_c", "last_spot_c"))
+
+    def direction(change: F.Column) -> F.Column:
+        return F.when(change >= limit, F.lit("up")).when(change <= -limit, F.lit("down"))
+
+    change = change_pct_rounded(spot, open_, F.col("np"))
+    before = direction(change_pct_rounded(last, open_, F.col("last_np")))
+    return (
+        _folded(ticks)
+        .select(
+            "topic", "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"), *KEY, "ver",
+            direction(change).alias("direction"), open_.alias("open"), spot.alias("spot"), change.alias("change"), before.alias("before"),
+        )
+        .where(F.col("direction").isNotNull() & ~F.col("direction").eqNullSafe(F.col("before")))
+        .drop("before")
+    )
+
+
 def with_quote_json(quotes: DataFrame, local_time: bool = False) -> DataFrame:
     """Adds the published JSON ``key`` and ``value`` of each quote row.
 
