@@ -109,19 +109,21 @@ def drop_common_lines(
     )
 
     # Only documents that lose a line meet their flags in a shuffle.
-    named = docs.drop("n_lines", "n_dropped").withColumn("row_key", row_key)
+    # A document travels as one column, so that its names meet no others.
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    named = docs.select(row_key.alias("row_key"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"))
     marked = mark_possible(named, F.col("row_key"), slot_bitmap(flags, F.col("row_key")), "maybe_hit")
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
+    text = F.coalesce(F.col("doc")[text_col], F.lit(""))
+    lines = F.split(text, "\n", -1)
     touched = marked.where("maybe_hit").join(flags.hint("shuffle_hash"), "row_key", "left")
     untouched = marked.where("not maybe_hit").withColumn("line_hits", F.lit(None).cast("array<boolean>"))
     kept = F.filter(lines, lambda line, at: ~F.get("line_hits", at))
-    return (
-        touched.unionByName(untouched)
-        .withColumn("n_lines", F.size(lines).cast("bigint"))
-        .withColumn("n_dropped", F.coalesce(F.size(F.filter("line_hits", lambda hit: hit)), F.lit(0)).cast("bigint"))
-        .withColumn("n_dropped", F.greatest("n_dropped", F.lit(0)))
-        .withColumn(text_col, F.when(F.col("line_hits").isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(F.array_join(kept, "\n")))
-        .drop("row_key", "maybe_hit", "line_hits")
+    dropped = F.coalesce(F.size(F.filter("line_hits", lambda hit: hit)), F.lit(0)).cast("bigint")
+    left = F.when(F.col("line_hits").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    return touched.unionByName(untouched).select(
+        *[(left if c == text_col else F.col("doc")[c]).alias(c) for c in names],
+        F.size(lines).cast("bigint").alias("n_lines"),
+        F.greatest(dropped, F.lit(0)).alias("n_dropped"),
     )
 
 

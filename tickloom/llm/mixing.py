@@ -124,7 +124,10 @@ def mix_sources(
     """
     weights = tempered_weights(docs, source_col) if weights is None else weights
     shares = staged(cycle_shares(weights, cycle).select(_source_key("source").alias("mix_source"), "share"), "mix-shares")
-    numbered = _numbered(docs.drop("mix_position").withColumn("mix_source", _source_key(source_col)), "mix_source", id_col, merge_paths(shares))
+    # A document travels as one column, so that its names meet no others.
+    names = [c for c in docs.columns if c != "mix_position"]
+    rows = docs.select(_source_key(source_col).alias("mix_source"), F.col(id_col).alias("mix_id"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("mix_doc"))
+    numbered = _numbered(rows, "mix_source", "mix_id", merge_paths(shares))
     # From the number of a turn on one side of a merge to its number in both.
     # The cycle of a merge has a + b turns, so products stay below 2 ** 63.
     turn_docs = max(1, block_docs // 2)
@@ -132,7 +135,7 @@ def mix_sources(
         t div m.b * (m.a + m.b) + (2 * (t % m.b) + 1) * (m.a + m.b) div (2 * m.b),
         t div m.a * (m.a + m.b) + ((2 * (t % m.a) + 1) * (m.a + m.b) - 1) div (2 * m.a)))""")
     position = (turn * turn_docs + F.col("mix_row") % turn_docs).cast("bigint")
-    return numbered.withColumn("mix_position", position).select(*[c for c in docs.columns if c != "mix_position"], "mix_position")
+    return numbered.select("mix_doc.*", position.alias("mix_position"))
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
