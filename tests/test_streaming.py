@@ -108,3 +108,32 @@ def test_each_move_of_a_price_alerts_once(spark, scratch):
         found = spark.read.parquet(os.path.join(out, "alerts")).orderBy("ver").collect()
         assert [(r.ver, r.direction, int(r.spot)) for r in found] == [(3, "up", 105), (8, "up", 106), (9, "down", 94), (13, "down", 95)]
         assert [r.timestamp for r in found] == [rows[r.ver - 1][3].replace(tzinfo=None) for r in found]
+
+
+def test_one_fold_call_takes_many_instruments(spark, scratch, monkeypatch):
+    # Made-up ticks: 300 instruments, some without market or ticker, over two days and two runs.
+    start = golden_rows()[0][3]
+    rows = []
+    for i in range(3000):
+        k, is_price = i * 7 % 300, i % 3 > 0
+        name = (None if k % 50 == 0 else f"M{k % 2}", None if k % 75 == 0 else f"T{k}", dt.date(2026, 4, 8 + k % 2))
+        measure = ("price", Decimal(i * 31 % 97), None) if is_price else ("volume", None, Decimal(i))
+        rows.append(("p" if is_price else "v", i % 2, i, start + dt.timedelta(seconds=i // 5), *name, *measure, None))
+    calls = spark.sparkContext.accumulator(0)
+    fold = live.fold_ticks
+
+    def counted(key, chunks, state):
+        calls.add(1)
+        yield from fold(key, chunks, state)
+
+    monkeypatch.setattr(live, "fold_ticks", counted)
+    stage, out = os.path.join(scratch, "ticks"), os.path.join(scratch, "out")
+    ordered = sorted(rows, key=lambda r: (r[3], r[0], r[1], r[2]))
+    for half in (ordered[:1500], ordered[1500:]):
+        _stage(spark, half, stage, 1)
+        jobs.run_to_end([jobs.append_sink(live.consolidate(spark.readStream.schema(TICK_SCHEMA).parquet(stage)), out, "quote")])
+    got = spark.read.parquet(os.path.join(out, "quote")).select(*COLS)
+    want = history.quote_changelog(spark.createDataFrame(rows, TICK_SCHEMA)).select(*COLS)
+    assert got.count() == 3000 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert live.read_fold_state(spark, os.path.join(out, "_checkpoints", "quote")).count() == len({r[4:7] for r in rows})
+    assert calls.value <= 2 * 2 * live.GROUPS_PER_DATE
