@@ -103,6 +103,19 @@ def test_missing_changes_are_those_without_a_record(spark, root, writers):
     assert missing_changes(changes, sent.union(repaired), registry(spark, root)).count() == 0
 
 
+def test_only_names_of_changes_are_compared_with_records(spark, root, writers):
+    changes = spark.createDataFrame([change()], CHANGE_ENVELOPE)
+    plan = missing_changes(changes, as_records(topic_records(changes, writers)), registry(spark, root))._jdf.queryExecution().optimizedPlan()
+    joins, found = [plan], []
+    while joins:
+        node = joins.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join" and "LeftAnti" in node.toString().splitlines()[0]:
+            found.append([a.name() for a in (children[0].output().apply(i) for i in range(children[0].output().size()))])
+        joins += children
+    assert found == [["topic", "id", "ver"]]
+
+
 def test_repairs_are_written_ready_to_publish(spark, writers, scratch):
     missing = spark.createDataFrame([change(), change(table="volume_feed"), change(price=None)], CHANGE_ENVELOPE)
     replica.write_repairs(missing, writers, scratch)

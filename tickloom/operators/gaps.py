@@ -31,8 +31,10 @@ def missing_changes(changes: DataFrame, records: DataFrame, registry: dict[int,
     )
     name = [F.concat_ws("_", F.lit("postgres"), "source.schema", "source.table").alias("topic"), F.col("after.id").alias("id"), F.col("after.ver").alias("ver")]
     arrived = avro_ingest(records, registry).select("topic", "id", "ver")
-    # The last envelope is only chosen among those that are missing.
-    missing = wanted.select(*name, F.struct(*changes.columns).alias("change")).join(arrived, ["topic", "id", "ver"], "left_anti")
+    # Only names are compared with the records, which sorts both; the wide
+    # envelopes are fetched for the few that are missing.
+    names = wanted.select(*name).distinct().join(arrived, ["topic", "id", "ver"], "left_anti")
+    missing = wanted.select(*name, F.struct(*changes.columns).alias("change")).join(names, ["topic", "id", "ver"], "left_semi")
     last = F.max_by("change", F.coalesce("change.source.lsn", F.lit(-(2**63))))
     return missing.groupBy("topic", "id", "ver").agg(last.alias("change")).select("change.*")
 
