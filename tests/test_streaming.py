@@ -137,3 +137,18 @@ def test_one_fold_call_takes_many_instruments(spark, scratch, monkeypatch):
     assert got.count() == 3000 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert live.read_fold_state(spark, os.path.join(out, "_checkpoints", "quote")).count() == len({r[4:7] for r in rows})
     assert calls.value <= 2 * 2 * live.GROUPS_PER_DATE
+
+
+def test_quotes_of_a_busy_instrument_are_written_by_many_tasks(spark, scratch):
+    # Made-up ticks of a single instrument-day.
+    start, rows = golden_rows()[0][3], []
+    for i in range(4 * live.TICKS_PER_ROW):
+        measure = ("price", Decimal(i % 97), None) if i % 3 else ("volume", None, Decimal(i))
+        rows.append(("p", 0, i, start + dt.timedelta(seconds=i), "M", "X", dt.date(2026, 4, 8), *measure, None))
+    stage, out = os.path.join(scratch, "ticks"), os.path.join(scratch, "out")
+    _stage(spark, rows, stage, 1)
+    jobs.run_to_end([jobs.append_sink(live.consolidate(spark.readStream.schema(TICK_SCHEMA).parquet(stage)), out, "quote")])
+    got = spark.read.parquet(os.path.join(out, "quote"))
+    assert got.select(F.input_file_name()).distinct().count() > 1
+    want = history.quote_changelog(spark.createDataFrame(rows, TICK_SCHEMA)).select(*COLS)
+    assert got.count() == len(rows) and got.select(*COLS).exceptAll(want).count() == 0
