@@ -67,3 +67,9 @@ def test_sf_tables_partition_every_record(spark, data_dir):
     rejects = plans.feed_rejects(spark, root).count()
     dropped = plans.feed_route_by_header(spark, root).where("route = 'drop'").count()
     assert ticks + rejects + dropped == n
+
+
+def test_the_measure_of_a_record_is_read_once(spark, data_dir):
+    rows = feeds.split_ticks_and_rejects(records_df(spark, []), _registry(spark, data_dir))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("conv(") == 1
