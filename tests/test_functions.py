@@ -11,6 +11,7 @@ from tickloom.functions import (
     price_decimal,
     unscaled_integer,
 )
+from tickloom.functions.change import change_pct_of_cents
 
 # Big-endian two's-complement samples: hex, unscaled integer, value at scale 2.
 WIRE = [
@@ -80,6 +81,17 @@ def test_change_edge_cases(spark):
     assert [r.c for r in got] == [None, Decimal("0.00"), Decimal("0.00"), None]
 
 
+def test_change_of_cents_equals_change_of_prices(spark):
+    cents = [-700, -3, 0, 1, 3, 199, 200, 201, 16901, 17150, 9_999_999_999]
+    rows = [(o, s, n) for o in [*cents, None] for s in [*cents, *range(1, 800, 13), None] for n in (0, 1, 2)]
+    df = spark.createDataFrame(rows, "o bigint, s bigint, n bigint")
+    price = {c: (F.col(c).cast("decimal(10,0)") * F.lit(Decimal("0.01"))).cast("decimal(10,2)") for c in "os"}
+    of_cents, of_prices = change_pct_of_cents(F.col("s"), F.col("o"), F.col("n")), change_pct_rounded(price["s"], price["o"], F.col("n"))
+    both = df.select("*", of_cents.alias("a"), of_prices.alias("b"))
+    assert both.schema["a"].dataType == both.schema["b"].dataType
+    assert both.where("not a <=> b").collect() == []
+
+
 def test_instant_text(spark):
     ts = [
         dt.datetime(2024, 4, 1, 14, 30, 3, 0, tzinfo=dt.timezone.utc),
