@@ -5,6 +5,7 @@ from decimal import Decimal
 from helpers import golden_rows, TICK_SCHEMA
 from pyspark.sql import functions as F
 
+from tickloom.functions.formats import instant_text
 from tickloom.operators import history
 from tickloom.streaming import jobs, live
 
@@ -152,3 +153,32 @@ def test_quotes_of_a_busy_instrument_are_written_by_many_tasks(spark, scratch):
     assert got.select(F.input_file_name()).distinct().count() > 1
     want = history.quote_changelog(spark.createDataFrame(rows, TICK_SCHEMA)).select(*COLS)
     assert got.count() == len(rows) and got.select(*COLS).exceptAll(want).count() == 0
+
+
+def test_busy_instruments_are_folded_in_stretches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(live, "TICKS_AT_ONCE", 4)
+    monkeypatch.setattr(live, "TICKS_PER_ROW", 2)
+    sizes = spark.sparkContext.accumulator(0)
+    fold = live.fold_ticks
+
+    def measured(key, chunks, state):
+        for quotes in fold(key, chunks, state):
+            assert quotes["ver"].map(len).sum() <= 4
+            sizes.add(1)
+            yield quotes
+
+    monkeypatch.setattr(live, "fold_ticks", measured)
+    # Made-up ticks of three instruments on one day, some of them twice, in no order of time.
+    start, rows = golden_rows()[0][3], []
+    for i in range(200):
+        measure = ("price", Decimal(i * 31 % 97), None) if i % 3 else ("volume", None, Decimal(i))
+        rows.append(("pq"[i % 2], i % 4, i // 2, start + dt.timedelta(seconds=i // 7), "M", [None, "A", "B"][i % 5 % 3], dt.date(2026, 4, 8), *measure, None))
+    stage, out = os.path.join(scratch, "ticks"), os.path.join(scratch, "out")
+    for half in (rows[:98], rows[98:]):
+        _stage(spark, half[::-1], stage, 1)
+        quotes = live.consolidate(spark.readStream.schema(TICK_SCHEMA).parquet(stage))
+        jobs.run_to_end([jobs.append_sink(live.with_quote_json(quotes), out, "quote")])
+    got = spark.read.parquet(os.path.join(out, "quote"))
+    want = history.quote_changelog(spark.createDataFrame(rows, TICK_SCHEMA)).select(*COLS)
+    assert got.count() == 200 and got.select(*COLS).exceptAll(want).count() == 0 and sizes.value >= 50
+    assert got.where(F.get_json_object("value", "$.lastUpdDate") != instant_text(F.col("last_upd_date"))).count() == 0
